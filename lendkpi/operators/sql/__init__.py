@@ -1,0 +1,19 @@
+"""DuckDB SQL stating what several queries return, used to test them.
+
+Each `<name>.sql` file computes the result of the query of that name over
+tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
