@@ -245,3 +245,88 @@ def run_kpi_cards(spark: SparkSession, base: str) -> DataFrame:
     from lendkpi.plans import summaries
 
     return summaries.kpi_cards(kpis.kpi_results(load_tables(spark, base, register=False)))
+
+
+# --- jobs that write tables ----------------------------------------------
+
+
+def _out(spark, name):
+    from lendkpi.session import scratch_dir
+
+    return scratch_dir(spark, name)
+
+
+def run_csv_scan(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.sources.feed import csv_scan
+
+    return csv_scan(_t(spark, base, "portfolio_csv_lines"))
+
+
+def run_loan_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    out = _out(spark, "loan_ingest")
+    return jobs.ingest_loan_feed(spark, _t(spark, base, "portfolio_csv_lines"), f"{out}/loans", f"{out}/quarantine")
+
+
+def run_collections_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    out = _out(spark, "collections_ingest")
+    return jobs.ingest_collections(
+        spark, _t(spark, base, "collections"), _loans(spark, base), f"{out}/collections", f"{out}/orphans"
+    )
+
+
+def run_collections_build_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    built = jobs.build_collections(spark, _loans(spark, base), _out(spark, "collections_build"))
+    return built.select(*[built[c].cast("double").alias(c) if c.startswith(("amount", "collection")) else c for c in built.columns])
+
+
+def run_pnl_build_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    pnl = jobs.build_pnl(spark, _t(spark, base, "profit_loss"), _out(spark, "pnl_build"))
+    return pnl.select(*[pnl[c].cast("double").alias(c) if c not in ("year", "month") else c for c in pnl.columns])
+
+
+def run_risk_series_fill_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    risk = jobs.fill_risk_series(spark, _t(spark, base, "rate_anchors"), _out(spark, "risk_fill"))
+    return risk.select(*[risk[c].cast("double").alias(c) if c not in ("year", "month") else c for c in risk.columns])
+
+
+def run_collections_exact_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    return jobs.dedupe_collections(spark, _t(spark, base, "collections"), _out(spark, "collections_dedupe"))
+
+
+def run_csv_sink(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    return jobs.export_current_loans_csv(spark, _loans(spark, base), _out(spark, "loans_csv"))
+
+
+# --- the report ----------------------------------------------------------
+
+# A fixed generation stamp keeps registered report runs reproducible.
+REPORT_GENERATED = "2025-01-01T00:00:00"
+
+
+def run_report_json(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import report
+
+    tables = load_tables(spark, base, register=False)
+    path = f"{_out(spark, 'report')}/kpis.json"
+    return report.report_json(spark, tables, path, generated=REPORT_GENERATED, data_range="2022-01 to 2024-12")
+
+
+def run_kpi_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import report
+
+    path = f"{_out(spark, 'report_job')}/kpis.json"
+    return report.kpi_report_job(spark, base, path, generated=REPORT_GENERATED, data_range="2022-01 to 2024-12")
