@@ -125,7 +125,7 @@ def waterfall_columns(nii="net_interest_income", opex="opex", provisions="provis
     pbt = F.col(nii) - F.col(opex) - F.col(provisions)
     tax = r2(F.greatest(pbt * dec(tax_rate), dec("0")))
     pat = r2(pbt - tax)
-    margin = F.when(F.col(nii) == 0, dec("0.00")).otherwise(pct(pat, nii))
+    margin = F.when(pat.isNull(), F.lit(None)).when(F.col(nii) == 0, dec("0.00")).otherwise(pct(pat, nii))
     return {"pbt": pbt, "tax": tax, "pat": pat, "net_margin": margin}
 
 

@@ -171,7 +171,7 @@ def upsert_latest(spark: SparkSession, target_path: str, batch: DataFrame, *, ex
     if not touched:
         return []
     if exists is None:
-        exists = _table_exists(spark, target_path)
+        exists = table_exists(spark, target_path)
     rows = batch.select(*schemas.LOAN_PORTFOLIO.fieldNames())
     if exists:
         month_filter = (F.col("year") * 12 + F.col("month")).isin(*[y * 12 + m for y, m in touched])
@@ -182,7 +182,7 @@ def upsert_latest(spark: SparkSession, target_path: str, batch: DataFrame, *, ex
     return touched
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

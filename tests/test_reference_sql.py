@@ -6,7 +6,7 @@ import re
 import pytest
 
 import oracle
-from lendkpi.operators.sql import reference_sql, reference_sql_names
+from lendkpi.reference_sql import reference_sql, reference_sql_names
 from lendkpi.plans import runs
 
 SCALES = ("sf0.01", "odd")
