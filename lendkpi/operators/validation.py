@@ -51,10 +51,7 @@ def loan_rule_tests() -> dict[str, Column]:
 def broken_rules(df: DataFrame, rules=LOAN_RULES) -> Column:
     """Array of the names of the rules a row breaks (empty when it is clean)."""
     tests = loan_rule_tests()
-    return F.filter(
-        F.array(*[F.when(F.coalesce(tests[r], F.lit(False)), F.lit(r)) for r in rules]),
-        lambda x: x.isNotNull(),
-    )
+    return F.array_compact(F.array(*[F.when(F.coalesce(tests[r], F.lit(False)), F.lit(r)) for r in rules]))
 
 
 def loan_row_validation(loans: DataFrame) -> DataFrame:

@@ -51,9 +51,37 @@ def kpi_builders(tables: dict[str, DataFrame], book: DataFrame | None = None) ->
     }
 
 
-def kpi_results(tables: dict[str, DataFrame], book: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All nine KPI DataFrames (lazy), in registry order."""
-    return {name: build() for name, build in kpi_builders(tables, book).items()}
+def kpi_results(
+    tables: dict[str, DataFrame],
+    book: DataFrame | None = None,
+    *,
+    materialize: bool = False,
+    names=KPI_NAMES,
+) -> dict[str, DataFrame]:
+    """All nine KPI DataFrames in registry order.
+
+    Lazy by default.  With `materialize`, the results that read the loan
+    table are checkpointed to the session's checkpoint folder: the shared
+    month-level book, the collection cells and the top geographies.  Later
+    steps that read several results (cards, report) then scan the loan and
+    collection tables once each, and survive the loss of executors without
+    recomputing them.  Every checkpointed table is month-, cell- or
+    geography-level; the other KPIs are cheap projections of the book.
+    """
+    if not materialize:
+        return {name: build() for name, build in kpi_builders(tables, book).items() if name in names}
+    shared = book if book is not None else portfolio.monthly_book(tables["loan_portfolio"]).checkpoint(eager=True)
+    out = {}
+    for name, build in kpi_builders(tables, shared).items():
+        if name not in names:
+            continue
+        df = build()
+        out[name] = df.checkpoint(eager=True) if name in LOAN_SCANS else df
+    return out
+
+
+# KPIs that scan loan-level rows themselves rather than the month-level book.
+LOAN_SCANS = ("collection_efficiency", "top5_geo_npa")
 
 
 BATCH_SCHEMA = StructType(
@@ -79,18 +107,24 @@ def kpi_batch(
     and status 'ok' or 'failed'; results maps each KPI name to its rows, also
     registered as a temporary view under that name.  Spark is lazy, so the
     error handler wraps the action that evaluates the KPI.  The shared
-    month-level book is cached for the duration of the batch.
+    month-level book is checkpointed first, so the five month-level loan
+    KPIs read it instead of the loan table.
     """
     if on_error not in ("raise", "empty"):
         raise ValueError("on_error must be 'raise' or 'empty'")
-    book = None
     if builders is None:
-        book = portfolio.monthly_book(tables["loan_portfolio"]).cache()
+        book = portfolio.monthly_book(tables["loan_portfolio"])
+        try:
+            book = book.checkpoint(eager=True)
+        except Exception as exc:
+            if on_error == "raise":
+                raise
+            log.warning("monthly book failed: %s", exc)
         builders = kpi_builders(tables, book)
     status_rows, results = [], {}
     for name, build in builders.items():
         try:
-            df = build().cache()
+            df = build()
             n = df.count()
             status_rows.append((name, n, "ok"))
         except Exception as exc:

@@ -24,7 +24,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkpi.operators import portfolio
 from lendkpi.plans import kpis, summaries
 from lendkpi.sources.tables import load_tables, table_row_counts
 
@@ -191,16 +190,11 @@ def report_json(
     year: int | None = None,
 ) -> DataFrame:
     """Compute the nine KPIs and summaries over `tables` and write the report document."""
-    book = portfolio.monthly_book(tables["loan_portfolio"]).cache()
-    results = {name: df.cache() for name, df in kpis.kpi_results(tables, book).items()}
+    results = kpis.kpi_results(tables, materialize=True)
     doc = build_document(
         results, company=company, generated=generated, data_range=data_range, currency=currency, year=year
     )
-    out = write_document(spark, doc, path)
-    for df in results.values():
-        df.unpersist()
-    book.unpersist()
-    return out
+    return write_document(spark, doc, path)
 
 
 def kpi_report_job(spark: SparkSession, base: str, path: str, *, generated: str, **params) -> DataFrame:

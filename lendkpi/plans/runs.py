@@ -244,7 +244,8 @@ def run_par_buckets_latest(spark: SparkSession, base: str) -> DataFrame:
 def run_kpi_cards(spark: SparkSession, base: str) -> DataFrame:
     from lendkpi.plans import summaries
 
-    return summaries.kpi_cards(kpis.kpi_results(load_tables(spark, base, register=False)))
+    tables = load_tables(spark, base, register=False)
+    return summaries.kpi_cards(kpis.kpi_results(tables, materialize=True, names=summaries.CARD_KPIS))
 
 
 # --- jobs that write tables ----------------------------------------------
@@ -330,3 +331,9 @@ def run_kpi_report_job(spark: SparkSession, base: str) -> DataFrame:
 
     path = f"{_out(spark, 'report_job')}/kpis.json"
     return report.kpi_report_job(spark, base, path, generated=REPORT_GENERATED, data_range="2022-01 to 2024-12")
+
+
+def run_npa_propensity_model(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.operators import model
+
+    return model.npa_propensity(_loans(spark, base))

@@ -43,6 +43,9 @@ CARD_ORDER = (
 )
 MEAN_CARD = ("collection_eff_avg_pct", "collection_efficiency", "collection_efficiency_pct")
 
+# The KPI results the cards read.
+CARD_KPIS = tuple(sorted({k for k, _ in LATEST_CARDS.values()} | {MEAN_CARD[1]}))
+
 BUCKET_COLUMNS = ("dpd_0_cr", "dpd_30_cr", "dpd_60_cr", "dpd_90_cr", "dpd_180_cr", "dpd_360_cr")
 
 

@@ -41,18 +41,21 @@ def _pattern(dtype) -> str:
     return ""
 
 
-def _field(raw: Column, dtype) -> tuple[Column, Column]:
-    """(typed value, is_bad) for one raw field."""
-    quoted = raw.rlike('^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(raw, '^"(.*)"$', 1), '""', '"')
-    text = F.when(quoted, inner).otherwise(raw)
-    is_null = ~quoted & ((raw == "") | (raw == "NA"))
-    if isinstance(dtype, StringType):
-        return F.when(~is_null, text), F.lit(False)
-    ok = text.rlike(_pattern(dtype))
-    value = F.when(~is_null & ok, text.try_cast(dtype))
-    bad = ~is_null & (~ok | value.isNull())
-    return value, bad
+def _unquoted(raw: Column) -> Column:
+    """Field text without CSV quoting, or null for an unquoted empty field or NA."""
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    inner = F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2), '""', '"')
+    return F.when(quoted, inner).when((raw != "") & (raw != "NA"), raw)
+
+
+def _stage(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
+    """Add `exprs` as columns through a one-row generator.
+
+    Filters above a generator are not rewritten in terms of its inputs, so
+    each parsing step is evaluated once per line instead of being copied
+    into every later predicate that reads it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
 
 
 def _clean_lines(lines: DataFrame) -> DataFrame:
@@ -87,24 +90,31 @@ def scan_feed_lines(lines: DataFrame, header: str = FEED_HEADER, schema=LOAN_FEE
         & (F.trim("text") != "")
         & ~F.col("text").startswith("#")
     )
-    fields = F.split("text", _SPLIT, -1)
     n = len(schema.fields)
-    parsed = data.select("file_name", "line_no", "text", fields.alias("_f"))
-    values, bads = [], []
+    split = data.select("file_name", "line_no", "text", F.split("text", _SPLIT, -1).alias("_f"))
+    texts = _stage(
+        split,
+        ["file_name", "line_no", "text"],
+        [F.size("_f").alias("_n"), *[_unquoted(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(n)]],
+    )
+    values = []
     for i, f in enumerate(schema.fields):
-        v, bad = _field(F.get(F.col("_f"), i), f.dataType)
-        values.append(v.cast(f.dataType).alias(f.name))
-        bads.append(F.when(bad, F.lit(f.name)))
-    reason = (
-        F.when(F.size("_f") != n, F.lit("field_count"))
-        .otherwise(
-            F.when(
-                F.size(F.filter(F.array(*bads), lambda x: x.isNotNull())) > 0,
-                F.concat(F.lit("bad_value:"), F.array_join(F.array(*bads), ",")),
-            )
-        )
+        t = F.col(f"_t{i}")
+        if isinstance(f.dataType, StringType):
+            values.append(t.alias(f.name))
+        else:
+            values.append(F.when(t.rlike(_pattern(f.dataType)), t.try_cast(f.dataType)).alias(f.name))
+    typed = _stage(texts, ["file_name", "line_no", "text", "_n", *[f"_t{i}" for i in range(n)]], values)
+    bad = [
+        F.when(F.col(f"_t{i}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
+        for i, f in enumerate(schema.fields)
+        if not isinstance(f.dataType, StringType)
+    ]
+    bad_list = F.concat_ws(",", *bad)
+    reason = F.when(F.col("_n") != n, F.lit("field_count")).when(
+        bad_list != "", F.concat(F.lit("bad_value:"), bad_list)
     )
-    typed = parsed.select("file_name", "line_no", "text", reason.alias("reason"), *values)
+    typed = typed.withColumn("reason", reason)
     accepted = typed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in schema.fields])
     bad_lines = typed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "reason", F.col("text").alias("line")
