@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lendkpi.operators import portfolio, profitability, repayments
@@ -84,6 +85,18 @@ def kpi_results(
 LOAN_SCANS = ("collection_efficiency", "top5_geo_npa")
 
 
+def evaluate(df: DataFrame) -> int:
+    """Compute every column of every row and return the row count.
+
+    A bare count() lets the optimizer skip columns, so an error in a column
+    would go unnoticed; hashing all columns in the same aggregate forces them.
+    """
+    if not df.columns:
+        return df.count()
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*df.columns)).alias("h")).collect()[0]
+    return r["n"]
+
+
 BATCH_SCHEMA = StructType(
     [
         StructField("kpi", StringType(), False),
@@ -125,7 +138,7 @@ def kpi_batch(
     for name, build in builders.items():
         try:
             df = build()
-            n = df.count()
+            n = evaluate(df)
             status_rows.append((name, n, "ok"))
         except Exception as exc:
             if on_error == "raise":
