@@ -366,3 +366,21 @@ def live_rate_book(loans: DataFrame) -> DataFrame:
     return m.select(
         *MONTH, "live_bal", F.when(F.col("_wb") != 0, F.col("_w") / F.col("_wb")).alias("avg_rate")
     )
+
+
+def aum_by_segment_month(loans: DataFrame) -> DataFrame:
+    """Live balance per month and customer segment, with its share of the month's AUM."""
+    book = _live_months(monthly_book(loans, by=("customer_segment",), par=(), buckets=()))
+    month_total = F.sum("live_bal").over(Window.partitionBy(*MONTH))
+    return (
+        book.withColumn("_month", month_total)
+        .select(
+            "year",
+            "month",
+            "customer_segment",
+            "live_rows",
+            as_double(r2(to_crores("live_bal"))).alias("aum_crores"),
+            as_double(pct("live_bal", "_month")).alias("share_pct"),
+        )
+        .orderBy(*MONTH, F.col("customer_segment").asc_nulls_last())
+    )

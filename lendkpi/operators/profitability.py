@@ -308,3 +308,24 @@ def stressed_nim(pnl: DataFrame, risk: DataFrame, book_rates: DataFrame, scenari
             "stressed_nim_annualised_pct"
         ),
     ).orderBy(*MONTH, "funding_shock_bps")
+
+
+def yearly_pnl_summary(pnl: DataFrame) -> DataFrame:
+    """Per year: summed P&L lines over its distinct months, cost to income and net margin."""
+    y = pnl.dropDuplicates().groupBy("year").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("net_interest_income").alias("nii"),
+        F.sum("opex").alias("opex"),
+        F.sum("provisions").alias("prov"),
+        F.sum("pat").alias("pat"),
+    )
+    return y.select(
+        "year",
+        "months",
+        as_double("nii").alias("nii_crores"),
+        as_double("opex").alias("opex_crores"),
+        as_double("prov").alias("provisions_crores"),
+        as_double("pat").alias("pat_crores"),
+        as_double(pct("opex", "nii")).alias("cost_to_income_pct"),
+        as_double(pct("pat", "nii")).alias("net_margin_pct"),
+    ).orderBy("year")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -240,43 +240,37 @@ def _instalment(p, rate_pct, term):
     return F.when(rate_pct == 0, p / term).otherwise(p * i / (1.0 - F.pow(1.0 + i, float(-term))))
 
 
-def implied_interest_rate(loans: DataFrame, term: int = 36, iterations: int = 50, max_rate: float = 100.0) -> DataFrame:
-    """Solve each live loan's yearly rate from its stored EMI and balance by bisection.
+def implied_interest_rate(loans: DataFrame, term: int = 36, iterations: int = 8, max_rate: float = 100.0) -> DataFrame:
+    """Solve each live loan's yearly rate from its stored EMI and balance.
 
-    The instalment rises with the rate, so bisection on [0, max_rate] for
-    `iterations` steps brackets the root to max_rate / 2**iterations.  Rows
-    whose EMI lies outside the instalments at 0% and at max_rate get null.
-    Every step is a built-in expression, so the solve runs in generated code.
+    The instalment rises with the rate and is convex in it, so Newton steps
+    from the small-rate approximation, kept inside [1e-6, max_rate], reach
+    the root to about 1e-6 of a percentage point in a handful of steps.
+    Rows whose EMI lies outside the instalments at 0% and at max_rate get
+    null.  Every step is a built-in expression in generated code.
     """
     cur = current_loans(loans).where(
         is_live("status") & (F.col("outstanding_amount") > 0) & (F.col("emi_amount") > 0)
     )
+    p, e = F.col("_p"), F.col("_e")
     df = cur.select(
         *KEY,
         F.col("outstanding_amount").cast("double").alias("_p"),
         F.col("emi_amount").cast("double").alias("_e"),
         F.col("interest_rate").cast("double").alias("stored_rate"),
-        F.lit(0.0).alias("_lo"),
-        F.lit(max_rate).alias("_hi"),
     )
-    p, e = F.col("_p"), F.col("_e")
+    first = (F.col("_e") - F.col("_p") / term) * (2.0 * term) / (F.col("_p") * (term + 1)) * 1200.0
+    df = df.withColumn("_r", F.least(F.greatest(first, F.lit(1e-6)), F.lit(max_rate)))
     for _ in range(iterations):
-        mid = (F.col("_lo") + F.col("_hi")) / 2.0
-        below = _instalment(p, mid, term) < e
-        df = df.select(
-            *KEY,
-            "_p",
-            "_e",
-            "stored_rate",
-            F.when(below, mid).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(below, F.col("_hi")).otherwise(mid).alias("_hi"),
-        )
+        i = F.col("_r") / 1200.0
+        g = F.pow(1.0 + i, float(-term))
+        d = 1.0 - g
+        f = p * i / d - e
+        slope = p * (d - i * term * g / (1.0 + i)) / (d * d) / 1200.0
+        step = F.least(F.greatest(F.col("_r") - f / slope, F.lit(1e-6)), F.lit(max_rate))
+        df = df.select(*KEY, "_p", "_e", "stored_rate", step.alias("_r"))
     solvable = (e >= p / term) & (e <= _instalment(p, F.lit(max_rate), term))
-    return df.select(
-        *KEY,
-        F.when(solvable, (F.col("_lo") + F.col("_hi")) / 2.0).alias("implied_rate"),
-        "stored_rate",
-    )
+    return df.select(*KEY, F.when(solvable, F.col("_r")).alias("implied_rate"), "stored_rate")
 
 
 def build_expected_collections(
@@ -316,3 +310,29 @@ def build_expected_collections(
 
 # Default yearly collection rates for the expected-collections build.
 DEFAULT_COLLECTION_RATES = {2022: Decimal("0.938"), 2023: Decimal("0.905"), 2024: Decimal("0.942")}
+
+
+def collection_shortfall_top_loans(collections: DataFrame, k: int = 10) -> DataFrame:
+    """Per month, the k loans with the largest unpaid amount (due minus collected, pending as unpaid).
+
+    Shortfalls are summed per loan-month on distinct collection rows; the
+    per-month top k is a `row_number() <= k` filter, which Spark plans with a
+    partial group limit before the shuffle, so no month's loans are gathered
+    into one task.
+    """
+    per_key = distinct_rows(collections).groupBy(*KEY).agg(
+        F.sum("amount_due").alias("due"),
+        F.sum(F.coalesce(F.col("amount_collected"), dec("0.00"))).alias("got"),
+    )
+    short = per_key.withColumn("_short", F.col("due") - F.col("got"))
+    w = Window.partitionBy("year", "month").orderBy(F.col("_short").desc(), F.col("loan_id").asc())
+    top = short.withColumn("shortfall_rank", F.row_number().over(w)).where(F.col("shortfall_rank") <= k)
+    return top.select(
+        "year",
+        "month",
+        "shortfall_rank",
+        "loan_id",
+        as_double(r2("due")).alias("total_due"),
+        as_double(r2("got")).alias("total_collected"),
+        as_double(r2("_short")).alias("shortfall"),
+    ).orderBy("year", "month", "shortfall_rank")

@@ -61,12 +61,17 @@ def loan_row_validation(loans: DataFrame) -> DataFrame:
 
 
 def duplicate_loan_keys(loans: DataFrame) -> DataFrame:
-    """Loan keys delivered more than once, with their row and version counts."""
+    """Loan keys delivered more than once, with their row and version counts.
+
+    Rows are first counted per (key, version) with map-side combining, then
+    versions per key, which avoids the row expansion of a distinct count.
+    """
+    versions = loans.groupBy(*LOAN_KEY, "extracted_at").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        loans.groupBy(*LOAN_KEY)
+        versions.groupBy(*LOAN_KEY)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("extracted_at").alias("n_versions"),
+            F.sum("_n").alias("n_rows"),
+            F.count("extracted_at").alias("n_versions"),
             F.min("extracted_at").alias("first_extracted_at"),
             F.max("extracted_at").alias("last_extracted_at"),
         )

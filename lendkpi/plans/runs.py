@@ -337,3 +337,18 @@ def run_npa_propensity_model(spark: SparkSession, base: str) -> DataFrame:
     from lendkpi.operators import model
 
     return model.npa_propensity(_loans(spark, base))
+
+
+# --- further breakdowns --------------------------------------------------
+
+
+def run_aum_by_segment_month(spark: SparkSession, base: str) -> DataFrame:
+    return portfolio.aum_by_segment_month(_loans(spark, base))
+
+
+def run_yearly_pnl_summary(spark: SparkSession, base: str) -> DataFrame:
+    return profitability.yearly_pnl_summary(_t(spark, base, "profit_loss"))
+
+
+def run_collection_shortfall_top_loans(spark: SparkSession, base: str) -> DataFrame:
+    return repayments.collection_shortfall_top_loans(_t(spark, base, "collections"))
