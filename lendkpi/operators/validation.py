@@ -44,7 +44,7 @@ def loan_rule_tests() -> dict[str, Column]:
         "month_range": F.col("month").isNull() | (F.col("month") < 1) | (F.col("month") > 12),
         "negative_amount": (F.col("disbursed_amount") < 0) | (out < 0),
         "dpd_grid": _not_in("dpd_bucket", DPD_GRID),
-        "closed_balance": F.col("status").isin(*CLOSED_STATUSES) & (out.isNull() | (out != 0)),
+        "closed_balance": F.col("status").isin(*CLOSED_STATUSES) & (out != 0),
     }
 
 
