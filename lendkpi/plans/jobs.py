@@ -17,6 +17,7 @@ from lendkpi import schemas
 from lendkpi.operators import profitability, repayments, timeseries
 from lendkpi.operators.validation import LOAN_RULES, broken_rules
 from lendkpi.operators.versions import LOAN_KEY, current_loans, distinct_rows
+from lendkpi.session import checkpointed
 from lendkpi.sources import csv_files
 from lendkpi.sources.feed import scan_feed_lines
 
@@ -177,7 +178,7 @@ def upsert_latest(spark: SparkSession, target_path: str, batch: DataFrame, *, ex
         month_filter = (F.col("year") * 12 + F.col("month")).isin(*[y * 12 + m for y, m in touched])
         old = read_partitioned(spark, target_path, schemas.LOAN_PORTFOLIO).where(month_filter)
         rows = old.unionByName(rows)
-    merged = current_loans(rows).checkpoint(eager=True)
+    merged = checkpointed(current_loans(rows))
     write_partitioned(merged, target_path, dynamic=True)
     return touched
 

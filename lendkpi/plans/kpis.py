@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lendkpi.operators import portfolio, profitability, repayments
+from lendkpi.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +72,13 @@ def kpi_results(
     """
     if not materialize:
         return {name: build() for name, build in kpi_builders(tables, book).items() if name in names}
-    shared = book if book is not None else portfolio.monthly_book(tables["loan_portfolio"]).checkpoint(eager=True)
+    shared = book if book is not None else checkpointed(portfolio.monthly_book(tables["loan_portfolio"]))
     out = {}
     for name, build in kpi_builders(tables, shared).items():
         if name not in names:
             continue
         df = build()
-        out[name] = df.checkpoint(eager=True) if name in LOAN_SCANS else df
+        out[name] = checkpointed(df) if name in LOAN_SCANS else df
     return out
 
 
@@ -128,7 +129,7 @@ def kpi_batch(
     if builders is None:
         book = portfolio.monthly_book(tables["loan_portfolio"])
         try:
-            book = book.checkpoint(eager=True)
+            book = checkpointed(book)
         except Exception as exc:
             if on_error == "raise":
                 raise

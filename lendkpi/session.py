@@ -60,3 +60,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run's output, under the checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/lendkpi-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Eagerly checkpoint df to the session's checkpoint folder (see ensure_checkpoint_dir)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
