@@ -45,8 +45,8 @@ def monthly_book(
     """One row per (year, month, *by) with any current loan row.
 
     Columns: n_rows, disbursed (all statuses), live_rows, live_bal (null when
-    no live row), npa_bal, par_<N>_bal and dpd_<N>_bal (0 when empty), all
-    unrounded lakhs.  `current=False` skips the latest-version step for input
+    no live row), npa_bal, npa_rows, par_<N>_bal and dpd_<N>_bal (0 when
+    empty), all unrounded lakhs.  `current=False` skips the latest-version step for input
     that already holds one row per loan key.
     """
     book = current_loans(loans) if current else loans
@@ -60,6 +60,7 @@ def monthly_book(
         F.count(F.when(live_c, 1)).alias("live_rows"),
         F.sum(F.when(live_c, bal)).alias("live_bal"),
         F.sum(F.when(live_c & is_npa("status"), bal).otherwise(zero)).alias("npa_bal"),
+        F.count(F.when(is_npa("status"), 1)).alias("npa_rows"),
     ]
     aggs += [
         F.sum(F.when(live_c & (dpd >= n), bal).otherwise(zero)).alias(f"par_{n}_bal") for n in par
@@ -71,25 +72,45 @@ def monthly_book(
     return book.groupBy(*MONTH, *by).agg(*aggs)
 
 
+def rollup_book(book: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Re-aggregate a finer book (e.g. by geography) to (year, month, *by).
+
+    Every measure is a count or an exact decimal sum, so the result equals
+    the book computed directly at the coarser grain.
+    """
+    measures = [c for c in book.columns if c not in ("year", "month") and c not in _dims(book)]
+    return book.groupBy(*MONTH, *by).agg(*[F.sum(c).alias(c) for c in measures])
+
+
+def _dims(book: DataFrame) -> set:
+    measures = {"n_rows", "disbursed", "live_rows", "live_bal", "npa_bal", "npa_rows"}
+    return {c for c in book.columns if c not in measures and not c.startswith(("par_", "dpd_"))} - {"year", "month"}
+
+
+def _by_month(df: DataFrame, ordered: bool) -> DataFrame:
+    """Sort month-level output by (year, month) unless the caller orders it itself."""
+    return df.orderBy(*MONTH) if ordered else df
+
+
 def _live_months(book: DataFrame) -> DataFrame:
     return book.where(F.col("live_rows") > 0)
 
 
-def aum_trend(book: DataFrame) -> DataFrame:
+def aum_trend(book: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Live outstanding balance per month in crores; months with no live row drop out."""
-    return (
+    return _by_month(
         _live_months(book)
         .select(
             "year",
             "month",
             as_double(r2(to_crores("live_bal"))).alias("aum_crores"),
             period().alias("period"),
-        )
-        .orderBy(*MONTH)
+        ),
+        ordered,
     )
 
 
-def npa_trend(risk: DataFrame, book: DataFrame) -> DataFrame:
+def npa_trend(risk: DataFrame, book: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Reported NPA ratios per risk month beside the NPA share of live balance.
 
     Every distinct risk month is kept; loan-only months drop out.  The book
@@ -98,7 +119,7 @@ def npa_trend(risk: DataFrame, book: DataFrame) -> DataFrame:
     derived = _live_months(book).select(
         *MONTH, pct("npa_bal", "live_bal").alias("portfolio_gnpa_pct")
     )
-    return (
+    return _by_month(
         risk.dropDuplicates()
         .join(derived, list(MONTH), "left")
         .select(
@@ -109,12 +130,12 @@ def npa_trend(risk: DataFrame, book: DataFrame) -> DataFrame:
             as_double("nnpa_pct").alias("nnpa_pct"),
             as_double("pcr_pct").alias("pcr_pct"),
             as_double("portfolio_gnpa_pct").alias("portfolio_gnpa_pct"),
-        )
-        .orderBy(*MONTH)
+        ),
+        ordered,
     )
 
 
-def par(book: DataFrame, *, thresholds=PAR_THRESHOLDS, buckets=DPD_BUCKETS) -> DataFrame:
+def par(book: DataFrame, *, thresholds=PAR_THRESHOLDS, buckets=DPD_BUCKETS, ordered: bool = True) -> DataFrame:
     """PAR at each threshold and the live balance in each DPD bucket, per month.
 
     An off-grid DPD counts toward PAR but in no bucket; a null DPD counts
@@ -128,14 +149,14 @@ def par(book: DataFrame, *, thresholds=PAR_THRESHOLDS, buckets=DPD_BUCKETS) -> D
     ]
     cols += [as_double(pct(f"par_{n}_bal", "live_bal")).alias(f"par_{n}_pct") for n in thresholds]
     cols += [as_double(r2(to_crores(f"dpd_{b}_bal"))).alias(f"dpd_{b}_cr") for b in buckets]
-    return _live_months(book).select(*cols).orderBy(*MONTH)
+    return _by_month(_live_months(book).select(*cols), ordered)
 
 
 def _growth(cur: str, prev: str):
     return as_double(pct(F.col(cur) - F.col(prev), prev))
 
 
-def disbursement_growth(book: DataFrame, *, calendar: bool = False) -> DataFrame:
+def disbursement_growth(book: DataFrame, *, calendar: bool = False, ordered: bool = True) -> DataFrame:
     """Monthly disbursement (all statuses) with month-on-month and year-on-year growth.
 
     By default the comparison is one and twelve rows back in (year, month)
@@ -152,7 +173,7 @@ def disbursement_growth(book: DataFrame, *, calendar: bool = False) -> DataFrame
         w = Window.orderBy(*MONTH)
         prev_m = F.lag("dis", 1).over(w)
         prev_y = F.lag("dis", 12).over(w)
-    return (
+    return _by_month(
         months.withColumns({"prev_m": prev_m, "prev_y": prev_y})
         .select(
             "year",
@@ -163,9 +184,19 @@ def disbursement_growth(book: DataFrame, *, calendar: bool = False) -> DataFrame
             as_double("prev_y").alias("prev_year_dis"),
             _growth("dis", "prev_m").alias("mom_growth_pct"),
             _growth("dis", "prev_y").alias("yoy_growth_pct"),
-        )
-        .orderBy(*MONTH)
+        ),
+        ordered,
+    )
+
+
+def top_geographies_from_book(geo_book: DataFrame, k: int = 5) -> DataFrame:
+    """top_geographies_by_npa computed from a (year, month, geography) book."""
+    groups = (
+        geo_book.where(F.col("npa_rows") > 0)
+        .groupBy("geography")
+        .agg(r2(to_crores(F.sum("npa_bal"))).alias("amt"), F.sum("npa_rows").alias("npa_loan_count"))
     )
+    return _rank_top_geographies(groups, k)
 
 
 def top_geographies_by_npa(loans: DataFrame, k: int = 5, *, current: bool = True) -> DataFrame:
@@ -185,6 +216,10 @@ def top_geographies_by_npa(loans: DataFrame, k: int = 5, *, current: bool = True
             F.count(F.lit(1)).alias("npa_loan_count"),
         )
     )
+    return _rank_top_geographies(groups, k)
+
+
+def _rank_top_geographies(groups: DataFrame, k: int) -> DataFrame:
     total = groups.agg(F.sum("amt")).scalar()
     ranked = groups.withColumn("share", pct("amt", total))
     order = [F.col("share").desc_nulls_last(), F.col("amt").desc(), F.col("geography").asc_nulls_last()]

@@ -22,10 +22,15 @@ DEFAULT_PROVISION_RATIOS = {2022: Decimal("0.12"), 2023: Decimal("0.19"), 2024:
 DEFAULT_TAX_RATE = Decimal("0.25")
 
 
-def nim(pnl: DataFrame, book: DataFrame) -> DataFrame:
+def _by_month(df: DataFrame, ordered: bool) -> DataFrame:
+    """Sort month-level output by (year, month) unless the caller orders it itself."""
+    return df.orderBy(*MONTH) if ordered else df
+
+
+def nim(pnl: DataFrame, book: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Monthly and annualised NIM: NII over the same month's unrounded live balance in crores."""
     live = book.where(F.col("live_rows") > 0).select(*MONTH, to_crores("live_bal").alias("_a"))
-    return (
+    return _by_month(
         pnl.dropDuplicates()
         .join(live, MONTH)
         .select(
@@ -38,14 +43,14 @@ def nim(pnl: DataFrame, book: DataFrame) -> DataFrame:
             as_double(
                 rounded_ratio("net_interest_income", "_a", multiplier=1200, places=2, scale=4)
             ).alias("nim_annualised_pct"),
-        )
-        .orderBy(*MONTH)
+        ),
+        ordered,
     )
 
 
-def cost_to_income(pnl: DataFrame) -> DataFrame:
+def cost_to_income(pnl: DataFrame, *, ordered: bool = True) -> DataFrame:
     """P&L lines per month with opex as a share of net interest income."""
-    return (
+    return _by_month(
         pnl.dropDuplicates()
         .select(
             "year",
@@ -57,8 +62,8 @@ def cost_to_income(pnl: DataFrame) -> DataFrame:
             as_double("pat").alias("pat_crores"),
             as_double("net_margin").alias("net_margin_pct"),
             as_double(pct("opex", "net_interest_income")).alias("cost_to_income_pct"),
-        )
-        .orderBy(*MONTH)
+        ),
+        ordered,
     )
 
 
@@ -71,14 +76,14 @@ def cumulative_provisions(pnl: DataFrame) -> DataFrame:
     return pnl.dropDuplicates().withColumn("cum_provisions", F.sum("provisions").over(w))
 
 
-def pcr(risk: DataFrame, pnl: DataFrame) -> DataFrame:
+def pcr(risk: DataFrame, pnl: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Reported coverage beside monthly and cumulative provisions.
 
     The running total is taken before the join, so a P&L month missing from
     the risk table still counts toward later totals.
     """
     cum = cumulative_provisions(pnl).select(*MONTH, "provisions", "cum_provisions")
-    return (
+    return _by_month(
         risk.dropDuplicates()
         .join(cum, MONTH)
         .select(
@@ -90,8 +95,8 @@ def pcr(risk: DataFrame, pnl: DataFrame) -> DataFrame:
             as_double("pcr_pct").alias("pcr_from_metrics"),
             as_double("provisions").alias("monthly_provisions_cr"),
             as_double(r2("cum_provisions")).alias("cumulative_provisions_cr"),
-        )
-        .orderBy(*MONTH)
+        ),
+        ordered,
     )
 
 

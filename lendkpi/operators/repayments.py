@@ -48,7 +48,9 @@ def _joined(collections: DataFrame, loans: DataFrame, dims: tuple[str, ...]) ->
     return per_key.join(cur, KEY)
 
 
-def collection_cells(collections: DataFrame, loans: DataFrame, dims=("product_type", "geography")) -> DataFrame:
+def collection_cells(
+    collections: DataFrame, loans: DataFrame, dims=("product_type", "geography"), *, ordered: bool = True
+) -> DataFrame:
     """Collected over due by loan year and `dims`, joined to current loans on loan and month.
 
     Unmatched collection rows are dropped and any status counts.  The exact
@@ -72,6 +74,8 @@ def collection_cells(collections: DataFrame, loans: DataFrame, dims=("product_ty
         as_double(r2("collected")).alias("total_collected"),
         as_double(pct("collected", "due")).alias("collection_efficiency_pct"),
     )
+    if not ordered:
+        return out
     return out.orderBy(
         "year",
         F.col("collection_efficiency_pct").desc_nulls_last(),
@@ -79,9 +83,9 @@ def collection_cells(collections: DataFrame, loans: DataFrame, dims=("product_ty
     )
 
 
-def collection_efficiency(collections: DataFrame, loans: DataFrame) -> DataFrame:
+def collection_efficiency(collections: DataFrame, loans: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Collected over due by year, product and geography."""
-    return collection_cells(collections, loans, ("product_type", "geography"))
+    return collection_cells(collections, loans, ("product_type", "geography"), ordered=ordered)
 
 
 def collection_efficiency_by_segment(collections: DataFrame, loans: DataFrame) -> DataFrame:

@@ -33,23 +33,42 @@ KPI_NAMES = (
 )
 
 
-def kpi_builders(tables: dict[str, DataFrame], book: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
-    """KPI name → zero-argument builder over `tables` (the four report tables)."""
+def kpi_builders(
+    tables: dict[str, DataFrame],
+    book: DataFrame | None = None,
+    *,
+    ordered: bool = True,
+    geo_book: DataFrame | None = None,
+) -> dict[str, Callable[[], DataFrame]]:
+    """KPI name → zero-argument builder over `tables` (the four report tables).
+
+    With `ordered=False` the month-level results skip their final sort, for
+    callers that aggregate them or impose their own order.  Given a
+    (year, month, geography) book, the month-level book and the top
+    geographies are derived from it instead of from the loan rows.
+    """
+    o = ordered
     loans = tables["loan_portfolio"]
     coll = tables["collections"]
     pnl = tables["profit_loss"]
     risk = tables["risk_metrics"]
+    if book is None and geo_book is not None:
+        book = portfolio.rollup_book(geo_book)
     shared = book if book is not None else portfolio.monthly_book(loans)
     return {
-        "aum_trend": lambda: portfolio.aum_trend(shared),
-        "npa_trend": lambda: portfolio.npa_trend(risk, shared),
-        "collection_efficiency": lambda: repayments.collection_efficiency(coll, loans),
-        "nim": lambda: profitability.nim(pnl, shared),
-        "cost_to_income": lambda: profitability.cost_to_income(pnl),
-        "par": lambda: portfolio.par(shared),
-        "disbursement_growth": lambda: portfolio.disbursement_growth(shared),
-        "pcr": lambda: profitability.pcr(risk, pnl),
-        "top5_geo_npa": lambda: portfolio.top_geographies_by_npa(loans, 5),
+        "aum_trend": lambda: portfolio.aum_trend(shared, ordered=o),
+        "npa_trend": lambda: portfolio.npa_trend(risk, shared, ordered=o),
+        "collection_efficiency": lambda: repayments.collection_efficiency(coll, loans, ordered=o),
+        "nim": lambda: profitability.nim(pnl, shared, ordered=o),
+        "cost_to_income": lambda: profitability.cost_to_income(pnl, ordered=o),
+        "par": lambda: portfolio.par(shared, ordered=o),
+        "disbursement_growth": lambda: portfolio.disbursement_growth(shared, ordered=o),
+        "pcr": lambda: profitability.pcr(risk, pnl, ordered=o),
+        "top5_geo_npa": (
+            (lambda: portfolio.top_geographies_from_book(geo_book, 5))
+            if geo_book is not None
+            else (lambda: portfolio.top_geographies_by_npa(loans, 5))
+        ),
     }
 
 
@@ -59,22 +78,26 @@ def kpi_results(
     *,
     materialize: bool = False,
     names=KPI_NAMES,
+    ordered: bool = True,
 ) -> dict[str, DataFrame]:
     """All nine KPI DataFrames in registry order.
 
-    Lazy by default.  With `materialize`, the results that read the loan
-    table are checkpointed to the session's checkpoint folder: the shared
-    month-level book, the collection cells and the top geographies.  Later
-    steps that read several results (cards, report) then scan the loan and
-    collection tables once each, and survive the loss of executors without
-    recomputing them.  Every checkpointed table is month-, cell- or
-    geography-level; the other KPIs are cheap projections of the book.
+    Lazy by default.  With `materialize`, a (year, month, geography) book
+    and the collection cells are checkpointed to the session's checkpoint
+    folder; the month-level book and the top geographies are exact
+    re-aggregations of the geography book.  Later steps that read several
+    results (cards, report) then sort the loan table twice (book and
+    collection join) instead of once per result, and survive the loss of
+    executors without recomputing them.  Both checkpointed tables are
+    month- or cell-level.
     """
     if not materialize:
-        return {name: build() for name, build in kpi_builders(tables, book).items() if name in names}
-    shared = book if book is not None else checkpointed(portfolio.monthly_book(tables["loan_portfolio"]))
+        return {name: build() for name, build in kpi_builders(tables, book, ordered=ordered).items() if name in names}
+    geo_book = None
+    if book is None:
+        geo_book = checkpointed(portfolio.monthly_book(tables["loan_portfolio"], by=("geography",)))
     out = {}
-    for name, build in kpi_builders(tables, shared).items():
+    for name, build in kpi_builders(tables, book, ordered=ordered, geo_book=geo_book).items():
         if name not in names:
             continue
         df = build()
@@ -82,8 +105,8 @@ def kpi_results(
     return out
 
 
-# KPIs that scan loan-level rows themselves rather than the month-level book.
-LOAN_SCANS = ("collection_efficiency", "top5_geo_npa")
+# KPIs that scan loan- or collection-level rows rather than the book.
+LOAN_SCANS = ("collection_efficiency",)
 
 
 def evaluate(df: DataFrame) -> int:
@@ -120,21 +143,21 @@ def kpi_batch(
     Returns (summary, results): summary has one row per KPI with row_count
     and status 'ok' or 'failed'; results maps each KPI name to its rows, also
     registered as a temporary view under that name.  Spark is lazy, so the
-    error handler wraps the action that evaluates the KPI.  The shared
-    month-level book is checkpointed first, so the five month-level loan
-    KPIs read it instead of the loan table.
+    error handler wraps the action that evaluates the KPI.  A month and
+    geography book is checkpointed first, so the month-level loan KPIs and
+    the top geographies read it instead of the loan table.
     """
     if on_error not in ("raise", "empty"):
         raise ValueError("on_error must be 'raise' or 'empty'")
     if builders is None:
-        book = portfolio.monthly_book(tables["loan_portfolio"])
+        geo_book = portfolio.monthly_book(tables["loan_portfolio"], by=("geography",))
         try:
-            book = checkpointed(book)
+            geo_book = checkpointed(geo_book)
         except Exception as exc:
             if on_error == "raise":
                 raise
             log.warning("monthly book failed: %s", exc)
-        builders = kpi_builders(tables, book)
+        builders = kpi_builders(tables, geo_book=geo_book)
     status_rows, results = [], {}
     for name, build in builders.items():
         try:

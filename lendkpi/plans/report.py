@@ -190,7 +190,7 @@ def report_json(
     year: int | None = None,
 ) -> DataFrame:
     """Compute the nine KPIs and summaries over `tables` and write the report document."""
-    results = kpis.kpi_results(tables, materialize=True)
+    results = kpis.kpi_results(tables, materialize=True, ordered=False)
     doc = build_document(
         results, company=company, generated=generated, data_range=data_range, currency=currency, year=year
     )

@@ -245,7 +245,7 @@ def run_kpi_cards(spark: SparkSession, base: str) -> DataFrame:
     from lendkpi.plans import summaries
 
     tables = load_tables(spark, base, register=False)
-    return summaries.kpi_cards(kpis.kpi_results(tables, materialize=True, names=summaries.CARD_KPIS))
+    return summaries.kpi_cards(kpis.kpi_results(tables, materialize=True, names=summaries.CARD_KPIS, ordered=False))
 
 
 # --- jobs that write tables ----------------------------------------------

@@ -134,3 +134,17 @@ def test_load_reports_row_counts(spark, data_dir):
     con = oracle.duck(base)
     want = [(t, con.execute(f"select count(*) from {t}").fetchall()[0][0]) for t in schemas.REPORT_TABLES]
     assert sorted(got) == sorted(want)
+
+
+def test_books_rolled_up_from_geographies_equal_direct_ones(spark, data_dir):
+    from lendkpi.operators import portfolio
+    from lendkpi.sources.tables import read_table
+
+    loans = read_table(spark, os.path.join(data_dir, "odd"), "loan_portfolio")
+    geo = portfolio.monthly_book(loans, by=("geography",))
+    direct = portfolio.monthly_book(loans)
+    rolled = portfolio.rollup_book(geo).select(*direct.columns)
+    assert sorted(rolled.collect()) == sorted(direct.collect())
+    a = portfolio.top_geographies_from_book(geo).collect()
+    b = portfolio.top_geographies_by_npa(loans).collect()
+    assert a == b
