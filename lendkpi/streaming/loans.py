@@ -83,7 +83,11 @@ def start_portfolio_refresh(
     """Keep the monthly portfolio table current from a folder of loan deliveries."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, state_path, monthly_path)
+        batch.persist()
+        try:
+            refresh_batch(spark, batch, state_path, monthly_path)
+        finally:
+            batch.unpersist()
 
     return _start(delivery_stream(spark, source_dir, max_files_per_trigger), apply, checkpoint_path, available_now, name)
 
@@ -136,7 +140,11 @@ def start_loan_dedupe(
     """Copy deliveries into a sink table, each distinct row exactly once across restarts."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dedupe_batch(spark, batch, sink_path)
+        batch.persist()
+        try:
+            dedupe_batch(spark, batch, sink_path)
+        finally:
+            batch.unpersist()
 
     return _start(delivery_stream(spark, source_dir, max_files_per_trigger), apply, checkpoint_path, available_now, name)
 
