@@ -84,6 +84,50 @@ def _quote(s: str) -> str:
     return '"' + s.replace("\\", "\\\\").replace('"', '\\"') + '"'
 
 
+def summary_parts(results: dict[str, DataFrame], year: int | None = None) -> dict[str, DataFrame]:
+    """The five summaries, each a one-row frame with one JSON column `j`."""
+    cells = results["collection_efficiency"]
+    return {
+        "kpi_cards": summaries.kpi_cards(results).select(F.to_json(F.struct("*"), JSON_OPTS).alias("j")),
+        "col_by_product": json_map(summaries.col_by_product(cells, year), "product_type", "collection_efficiency_pct"),
+        "col_by_geo": json_map(summaries.col_by_geo(cells, year), "geography", "collection_efficiency_pct"),
+        "par_buckets_latest": json_object_row(
+            summaries.par_buckets_latest(results["par"]), summaries.BUCKET_COLUMNS
+        ),
+        "top5_geo_npa": json_array(results["top5_geo_npa"], SORT_KEYS["top5_geo_npa"]()),
+    }
+
+
+def _summary_year(results: dict[str, DataFrame], year: int | None) -> Column:
+    cells = results["collection_efficiency"]
+    return (F.lit(year) if year is not None else cells.agg(F.max("year")).scalar()).cast("int")
+
+
+def _one_row(parts: dict[str, DataFrame]) -> DataFrame:
+    """Put one-row, one-column (`j`) parts side by side in a single row.
+
+    Stacking the parts and pivoting with one global aggregate needs no join.
+    """
+    stacked = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("part"), F.col("j")) for name, df in parts.items()],
+    )
+    return stacked.agg(*[F.max(F.when(F.col("part") == name, F.col("j"))).alias(name) for name in parts])
+
+
+def summary_bundle(results: dict[str, DataFrame], year: int | None = None) -> DataFrame:
+    """One row: summary_year and the five summaries as JSON text.
+
+    kpi_cards (object of 11 cards), col_by_product and col_by_geo (objects
+    keyed by product or geography for summary_year), par_buckets_latest
+    (object of the six buckets, {} when PAR is empty) and top5_geo_npa (array
+    of rows in rank order).  The year defaults to the latest year among the
+    collection cells.
+    """
+    parts = summary_parts(results, year)
+    return _one_row(parts).select(_summary_year(results, year).alias("summary_year"), *parts)
+
+
 def build_document(
     results: dict[str, DataFrame],
     *,
@@ -94,8 +138,6 @@ def build_document(
     year: int | None = None,
 ) -> DataFrame:
     """One row with column `document`: the whole report as JSON text."""
-    cells = results["collection_efficiency"]
-    summary_year = F.lit(year) if year is not None else cells.agg(F.max("year")).scalar()
     meta = F.to_json(
         F.struct(
             F.lit(company).alias("company"),
@@ -105,41 +147,30 @@ def build_document(
         ),
         JSON_OPTS,
     )
-    parts = {
-        "cards": summaries.kpi_cards(results).select(F.to_json(F.struct("*"), JSON_OPTS).alias("j")),
-        "by_product": json_map(summaries.col_by_product(cells, year), "product_type", "collection_efficiency_pct"),
-        "by_geo": json_map(summaries.col_by_geo(cells, year), "geography", "collection_efficiency_pct"),
-        "par_latest": json_object_row(summaries.par_buckets_latest(results["par"]), summaries.BUCKET_COLUMNS),
-    }
-    for name in kpis.KPI_NAMES:
-        parts[name] = json_array(results[name], SORT_KEYS[name]())
-    # Each part is one row; stacking them and pivoting with one global
-    # aggregate puts every part into a single row without any join.
-    stacked = reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(name).alias("part"), F.col("j")) for name, df in parts.items()],
-    )
-    row = stacked.agg(*[F.max(F.when(F.col("part") == name, F.col("j"))).alias(name) for name in parts])
+    parts = summary_parts(results, year)
+    parts.update({f"ts_{name}": json_array(results[name], SORT_KEYS[name]()) for name in kpis.KPI_NAMES})
+    row = _one_row(parts)
+    summary_year = _summary_year(results, year)
     suffix = F.when(summary_year.isNull(), F.lit("")).otherwise(F.concat(F.lit("_"), summary_year.cast("string")))
     timeseries = [F.lit("{")]
     for i, name in enumerate(kpis.KPI_NAMES):
-        timeseries += [F.lit(("," if i else "") + _quote(name) + ":"), F.col(name)]
+        timeseries += [F.lit(("," if i else "") + _quote(name) + ":"), F.col(f"ts_{name}")]
     timeseries.append(F.lit("}"))
     doc = F.concat(
         F.lit('{"meta":'),
         meta,
         F.lit(',"summaries":{"kpi_cards":'),
-        F.col("cards"),
+        F.col("kpi_cards"),
         F.lit(',"col_by_product'),
         suffix,
         F.lit('":'),
-        F.col("by_product"),
+        F.col("col_by_product"),
         F.lit(',"col_by_geo'),
         suffix,
         F.lit('":'),
-        F.col("by_geo"),
+        F.col("col_by_geo"),
         F.lit(',"par_buckets_latest":'),
-        F.col("par_latest"),
+        F.col("par_buckets_latest"),
         F.lit(',"top5_geo_npa":'),
         F.col("top5_geo_npa"),
         F.lit('},"timeseries":'),

@@ -352,3 +352,10 @@ def run_yearly_pnl_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def run_collection_shortfall_top_loans(spark: SparkSession, base: str) -> DataFrame:
     return repayments.collection_shortfall_top_loans(_t(spark, base, "collections"))
+
+
+def run_summary_bundle(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import report
+
+    tables = load_tables(spark, base, register=False)
+    return report.summary_bundle(kpis.kpi_results(tables, materialize=True, ordered=False))

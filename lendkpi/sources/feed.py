@@ -3,7 +3,7 @@
 The feed arrives as rows (file_name, line_no, line): one row per text line of
 a CSV file.  Parsing is a handful of built-in string expressions per line, so
 it runs inside generated code on every executor; the only shuffle joins each
-line to its file's header verdict (one row per file, broadcast by adaptive
+line to its file's header check (one row per file, broadcast by adaptive
 execution when small, a skew-split shuffle join otherwise).
 
 Rules:

@@ -80,6 +80,11 @@ def test_report_document_matches_kpi_results(spark, data_dir):
     assert f"col_by_product_{year}" in d["summaries"] and f"col_by_geo_{year}" in d["summaries"]
     assert len(d["summaries"]["kpi_cards"]) == 11
     assert d["summaries"]["top5_geo_npa"] == d["timeseries"]["top5_geo_npa"]
+    bundle = runs.run_summary_bundle(spark, base).collect()[0]
+    assert bundle.summary_year == year
+    assert json.loads(bundle.kpi_cards) == d["summaries"]["kpi_cards"]
+    assert json.loads(bundle.col_by_geo) == d["summaries"][f"col_by_geo_{year}"]
+    assert json.loads(bundle.par_buckets_latest) == d["summaries"]["par_buckets_latest"]
 
 
 def test_report_on_empty_tables_keeps_keys(spark):
