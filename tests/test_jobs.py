@@ -153,3 +153,13 @@ def test_books_rolled_up_from_geographies_equal_direct_ones(spark, data_dir):
     a = portfolio.top_geographies_from_book(geo).collect()
     b = portfolio.top_geographies_by_npa(loans).collect()
     assert a == b
+
+
+def test_report_job_fails_before_writing_when_a_table_is_missing(spark, data_dir):
+    d = _tmp()
+    for name in ("loan_portfolio", "collections", "risk_metrics"):
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(d, f"{name}.parquet"))
+    out = _tmp() + "/r.json"
+    with pytest.raises(FileNotFoundError, match="profit_loss"):
+        report.kpi_report_job(spark, d, out, generated="g")
+    assert not os.path.exists(out)
