@@ -79,6 +79,7 @@ def kpi_results(
     materialize: bool = False,
     names=KPI_NAMES,
     ordered: bool = True,
+    checkpoint_cells: bool = True,
 ) -> dict[str, DataFrame]:
     """All nine KPI DataFrames in registry order.
 
@@ -89,7 +90,8 @@ def kpi_results(
     results (cards, report) then sort the loan table twice (book and
     collection join) instead of once per result, and survive the loss of
     executors without recomputing them.  Both checkpointed tables are
-    month- or cell-level.
+    month- or cell-level; `checkpoint_cells=False` leaves the cells lazy for
+    callers that read them once.
     """
     if not materialize:
         return {name: build() for name, build in kpi_builders(tables, book, ordered=ordered).items() if name in names}
@@ -101,7 +103,7 @@ def kpi_results(
         if name not in names:
             continue
         df = build()
-        out[name] = checkpointed(df) if name in LOAN_SCANS else df
+        out[name] = checkpointed(df) if (name in LOAN_SCANS and checkpoint_cells) else df
     return out
 
 

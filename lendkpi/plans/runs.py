@@ -245,7 +245,10 @@ def run_kpi_cards(spark: SparkSession, base: str) -> DataFrame:
     from lendkpi.plans import summaries
 
     tables = load_tables(spark, base, register=False)
-    return summaries.kpi_cards(kpis.kpi_results(tables, materialize=True, names=summaries.CARD_KPIS, ordered=False))
+    results = kpis.kpi_results(
+        tables, materialize=True, names=summaries.CARD_KPIS, ordered=False, checkpoint_cells=False
+    )
+    return summaries.kpi_cards(results)
 
 
 # --- jobs that write tables ----------------------------------------------

@@ -163,3 +163,18 @@ def test_report_job_fails_before_writing_when_a_table_is_missing(spark, data_dir
     with pytest.raises(FileNotFoundError, match="profit_loss"):
         report.kpi_report_job(spark, d, out, generated="g")
     assert not os.path.exists(out)
+
+
+def test_csv_tables_are_read_under_the_fixed_schema(spark, data_dir):
+    from lendkpi.sources.tables import read_table
+
+    d = _tmp()
+    pnl = spark.read.parquet(os.path.join(data_dir, "sf0.001", "profit_loss.parquet"))
+    pnl.write.option("header", True).csv(os.path.join(d, "profit_loss.csv"))
+    back = read_table(spark, d, "profit_loss")
+    assert back.schema == schemas.PROFIT_LOSS
+    assert sorted(back.collect()) == sorted(pnl.collect())
+    bad = _tmp()
+    pnl.select("year", "month", *pnl.columns[2:]).write.option("header", True).csv(os.path.join(bad, "profit_loss.csv"))
+    with pytest.raises(Exception):
+        read_table(spark, bad, "profit_loss").collect()
