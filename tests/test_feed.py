@@ -131,3 +131,41 @@ def test_odd_lines(spark):
         ("a.csv", 7, "bad_value:disbursed_amount,dpd_bucket"),
         ("b.csv", 1, "header_mismatch"),
     ]
+
+
+def _breaks_rule(r):
+    """Loan rule checks in plain Python, with SQL's null semantics."""
+    (_, _, loan_id, month, year, product, disb, out, status, seg, geo, rate, emi, dpd) = r
+    if loan_id is None or month is None or year is None:
+        return True
+    return (
+        status not in ("Active", "Closed", "NPA", "Written-off")
+        or product not in ("Personal", "Business", "Home", "Vehicle")
+        or geo not in ("Metro", "Tier1", "Tier2", "Rural")
+        or not 1 <= month <= 12
+        or (disb is not None and disb < 0)
+        or (out is not None and out < 0)
+        or dpd not in (0, 30, 60, 90, 180, 360)
+        or (status in ("Closed", "Written-off") and out is not None and out != 0)
+    )
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_matches_line_by_line_version(spark, data_dir, scale):
+    import tempfile
+
+    from lendkpi.plans import jobs
+
+    lines = read_table(spark, os.path.join(data_dir, scale), "portfolio_csv_lines")
+    accepted, _ = brute_force([tuple(r) for r in lines.collect()])
+    best = {}
+    for r in accepted:
+        if _breaks_rule(r):
+            continue
+        key = (r[2], r[4], r[3])
+        if key not in best or (r[0], r[1]) > (best[key][0], best[key][1]):
+            best[key] = r
+    want = sorted(_norm(r[2:]) for r in best.values())
+    out = tempfile.mkdtemp(prefix="lendkpi-ingest-")
+    got = sorted(_norm(r) for r in jobs.ingest_loan_feed(spark, lines, out + "/t").collect())
+    assert got == want
