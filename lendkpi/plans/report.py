@@ -32,39 +32,89 @@ log = logging.getLogger(__name__)
 JSON_OPTS = {"ignoreNullFields": "false"}
 
 
-def _asc(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
-
-
-def _desc(c: str) -> list[Column]:
-    return [F.col(c).isNull(), -F.col(c)]
-
-
-# Sort key of each KPI's rows inside the report, matching its stated order.
-SORT_KEYS = {
-    "aum_trend": lambda: _asc("year") + _asc("month"),
-    "npa_trend": lambda: _asc("year") + _asc("month"),
-    "collection_efficiency": lambda: _asc("year")
-    + _desc("collection_efficiency_pct")
-    + _asc("product_type")
-    + _asc("geography"),
-    "nim": lambda: _asc("year") + _asc("month"),
-    "cost_to_income": lambda: _asc("year") + _asc("month"),
-    "par": lambda: _asc("year") + _asc("month"),
-    "disbursement_growth": lambda: _asc("year") + _asc("month"),
-    "pcr": lambda: _asc("year") + _asc("month"),
-    "top5_geo_npa": lambda: _desc("npa_contribution_pct") + _desc("npa_outstanding_crores") + _asc("geography"),
+# Sort order of each KPI's rows inside the report, matching its stated
+# order: (kind, column, descending); kind "n" is numeric, "s" text.
+_MONTHS = [("n", "year", False), ("n", "month", False)]
+SORT_SPECS = {
+    "aum_trend": _MONTHS,
+    "npa_trend": _MONTHS,
+    "collection_efficiency": [
+        ("n", "year", False),
+        ("n", "collection_efficiency_pct", True),
+        ("s", "product_type", False),
+        ("s", "geography", False),
+    ],
+    "nim": _MONTHS,
+    "cost_to_income": _MONTHS,
+    "par": _MONTHS,
+    "disbursement_growth": _MONTHS,
+    "pcr": _MONTHS,
+    "top5_geo_npa": [
+        ("n", "npa_contribution_pct", True),
+        ("n", "npa_outstanding_crores", True),
+        ("s", "geography", False),
+    ],
 }
+def json_arrays(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows (part, j): each frame's rows as one JSON array in its stated order.
 
-
-def json_array(df: DataFrame, sort_key: list[Column]) -> DataFrame:
-    """One row, one column `j`: the rows of df as a JSON array in sort-key order."""
-    keyed = df.select(
-        F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_key)]).alias("k"),
-        F.struct(*df.columns).alias("r"),
+    Every row becomes JSON text with a sort key of one common type, all
+    frames are stacked, and a single aggregation gathers and sorts each
+    frame's rows, so one shuffle serves every array.  Frames without rows
+    produce no part; callers supply "[]" for them.
+    """
+    stacked = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(
+                F.lit(name).alias("part"),
+                _spec_key(SORT_SPECS[name]).alias("k"),
+                F.to_json(F.struct(*df.columns), JSON_OPTS).alias("j"),
+            )
+            for name, df in frames.items()
+        ],
+    )
+    gathered = stacked.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("k", "j"))).alias("a"))
+    return gathered.select(
+        "part", F.concat(F.lit("["), F.array_join(F.transform("a", lambda x: x["j"]), ","), F.lit("]")).alias("j")
     )
-    arr = keyed.agg(F.sort_array(F.collect_list(F.struct("k", "r"))).alias("a"))
-    return arr.select(F.to_json(F.transform("a", lambda x: x["r"]), JSON_OPTS).alias("j"))
+
+
+def _spec_key(spec) -> Column:
+    """A sort key of one fixed type for every spec, fields in spec order.
+
+    Each position holds a null flag (nulls sort last), a number (negated
+    when descending) and a text; the slot a kind does not use stays null.
+    Rows of different frames never meet in one group, so only the shape
+    has to agree.
+    """
+    fields = []
+    n_used = s_used = 0
+    for kind, col, desc in spec:
+        c = F.col(col)
+        if kind == "n":
+            v, name = (-c.cast("double") if desc else c.cast("double")), f"n{n_used}"
+            n_used += 1
+        else:
+            v, name = c.cast("string"), f"s{s_used}"
+            s_used += 1
+        fields.append((c.isNull().alias(f"f{len(fields)}"), v, kind))
+    out = []
+    for i in range(4):
+        if i < len(fields):
+            flag, v, kind = fields[i]
+            num = v if kind == "n" else F.lit(None).cast("double")
+            txt = v if kind == "s" else F.lit(None).cast("string")
+        else:
+            flag, num, txt = F.lit(False).alias(f"f{i}"), F.lit(None).cast("double"), F.lit(None).cast("string")
+        out += [flag.alias(f"f{i}"), num.alias(f"n{i}"), txt.alias(f"s{i}")]
+    return F.struct(*out)
+
+
+def json_array(df: DataFrame, name: str) -> DataFrame:
+    """One row, one column `j`: the rows of df as a JSON array in `name`'s stated order."""
+    arr = json_arrays({name: df}).select("j")
+    return arr.agg(F.coalesce(F.first("j"), F.lit("[]")).alias("j"))
 
 
 def json_map(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -94,7 +144,7 @@ def summary_parts(results: dict[str, DataFrame], year: int | None = None) -> dic
         "par_buckets_latest": json_object_row(
             summaries.par_buckets_latest(results["par"]), summaries.BUCKET_COLUMNS
         ),
-        "top5_geo_npa": json_array(results["top5_geo_npa"], SORT_KEYS["top5_geo_npa"]()),
+        "top5_geo_npa": json_array(results["top5_geo_npa"], "top5_geo_npa"),
     }
 
 
@@ -148,8 +198,19 @@ def build_document(
         JSON_OPTS,
     )
     parts = summary_parts(results, year)
-    parts.update({f"ts_{name}": json_array(results[name], SORT_KEYS[name]()) for name in kpis.KPI_NAMES})
-    row = _one_row(parts)
+    del parts["top5_geo_npa"]
+    arrays = json_arrays({name: results[name] for name in kpis.KPI_NAMES})
+    stacked = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("part"), F.col("j")) for name, df in parts.items()]
+        + [arrays.select(F.concat(F.lit("ts_"), F.col("part")).alias("part"), "j")],
+    )
+    cols = [F.max(F.when(F.col("part") == name, F.col("j"))).alias(name) for name in parts]
+    cols += [
+        F.coalesce(F.max(F.when(F.col("part") == f"ts_{name}", F.col("j"))), F.lit("[]")).alias(f"ts_{name}")
+        for name in kpis.KPI_NAMES
+    ]
+    row = stacked.agg(*cols)
     summary_year = _summary_year(results, year)
     suffix = F.when(summary_year.isNull(), F.lit("")).otherwise(F.concat(F.lit("_"), summary_year.cast("string")))
     timeseries = [F.lit("{")]
@@ -172,7 +233,7 @@ def build_document(
         F.lit(',"par_buckets_latest":'),
         F.col("par_buckets_latest"),
         F.lit(',"top5_geo_npa":'),
-        F.col("top5_geo_npa"),
+        F.col("ts_top5_geo_npa"),
         F.lit('},"timeseries":'),
         F.concat(*timeseries),
         F.lit("}"),
