@@ -9,8 +9,6 @@ with the schema and binds nothing by position silently.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lendkpi.schemas import REPORT_TABLES, TABLES
@@ -21,8 +19,7 @@ class SchemaMismatchError(ValueError):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether `path` exists on the file system Spark resolves it to (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
