@@ -20,6 +20,7 @@ from lendkpi.operators.versions import LOAN_KEY, current_loans, distinct_rows
 from lendkpi.session import checkpointed
 from lendkpi.sources import csv_files
 from lendkpi.sources.feed import scan_feed_lines
+from lendkpi.sources.tables import path_exists
 
 PARTITIONS = ("year", "month")
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -184,10 +185,7 @@ def upsert_latest(spark: SparkSession, target_path: str, batch: DataFrame, *, ex
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
 
 
 def export_current_loans_csv(spark: SparkSession, loans: DataFrame, out_path: str) -> DataFrame:

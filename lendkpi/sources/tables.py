@@ -18,7 +18,7 @@ class SchemaMismatchError(ValueError):
     """A table's columns differ in name, order or type from its fixed schema."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on the file system Spark resolves it to (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,7 +30,7 @@ def table_path(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
     """Location and format of table `name` under `base`; raises if absent."""
     for fmt in ("parquet", "csv"):
         path = f"{base.rstrip('/')}/{name}.{fmt}"
-        if _exists(spark, path):
+        if path_exists(spark, path):
             return path, fmt
     raise FileNotFoundError(f"table {name!r} not found under {base!r}")
 
