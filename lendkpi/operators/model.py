@@ -3,8 +3,8 @@
 Features are the loan's product, customer segment and geography (one-hot,
 unseen or null values in their own slot), its yearly rate, the log of its
 disbursed amount and its DPD bucket (nulls imputed by the median).  A
-logistic regression is fit on a seeded random split of the live current
-loans and every loan is scored; training is a distributed tree aggregate, so
+logistic regression is fit on a seeded, key-hashed split of the live
+current loans and every loan is scored; training is a distributed tree aggregate, so
 no data passes through the driver.
 """
 
@@ -52,8 +52,13 @@ def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline
 
 
 def fit_propensity(frame: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training split; return the model and all rows tagged with their split."""
-    tagged = frame.withColumn("split", F.when(F.rand(seed) < test_fraction, "test").otherwise("train"))
+    """Fit on the training split; return the model and all rows tagged with their split.
+
+    The split comes from a hash of the loan key and the seed, mapped to
+    [0, 1), so a row keeps its split however often the frame is recomputed.
+    """
+    u = F.xxhash64(*LOAN_KEY, F.lit(seed)).bitwiseAND(0x7FFFFFFF) / float(2**31)
+    tagged = frame.withColumn("split", F.when(u < test_fraction, "test").otherwise("train"))
     model = propensity_pipeline().fit(tagged.where(F.col("split") == "train"))
     return model, tagged
 
