@@ -72,21 +72,24 @@ def monthly_book(
     return book.groupBy(*MONTH, *by).agg(*aggs)
 
 
+# Columns of a book that are counts or sums (the rest are grouping keys).
+BOOK_MEASURES = ("n_rows", "disbursed", "live_rows", "live_bal", "npa_bal", "npa_rows")
+
+
+def _is_measure(c: str) -> bool:
+    return c in BOOK_MEASURES or c.startswith(("par_", "dpd_"))
+
+
 def rollup_book(book: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Re-aggregate a finer book (e.g. by geography) to (year, month, *by).
 
     Every measure is a count or an exact decimal sum, so the result equals
     the book computed directly at the coarser grain.
     """
-    measures = [c for c in book.columns if c not in ("year", "month") and c not in _dims(book)]
+    measures = [c for c in book.columns if _is_measure(c)]
     return book.groupBy(*MONTH, *by).agg(*[F.sum(c).alias(c) for c in measures])
 
 
-def _dims(book: DataFrame) -> set:
-    measures = {"n_rows", "disbursed", "live_rows", "live_bal", "npa_bal", "npa_rows"}
-    return {c for c in book.columns if c not in measures and not c.startswith(("par_", "dpd_"))} - {"year", "month"}
-
-
 def _by_month(df: DataFrame, ordered: bool) -> DataFrame:
     """Sort month-level output by (year, month) unless the caller orders it itself."""
     return df.orderBy(*MONTH) if ordered else df
