@@ -10,9 +10,9 @@ from lendkpi.plans import runs
 from lendkpi.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def base(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 def test_approx_counts_are_close_and_exact_when_small(spark, base):
