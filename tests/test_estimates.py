@@ -118,3 +118,37 @@ def test_propensity_model_learns_a_real_signal(spark):
     scored = model.npa_propensity(t["loan_portfolio"])
     assert scored.count() == 4000
     assert model.held_out_auc(scored) > 0.8
+
+
+def test_stressed_nii_matches_hand_computation(spark, data_dir):
+    from decimal import Decimal, getcontext
+
+    import oracle
+
+    getcontext().prec = 50
+    base = os.path.join(data_dir, "sf0.01")
+    con = oracle.duck(base)
+    rows = con.execute(
+        """
+        WITH cur AS (SELECT * FROM loan_portfolio
+                     QUALIFY row_number() OVER (PARTITION BY loan_id, year, month ORDER BY extracted_at DESC) = 1),
+        b AS (SELECT year, month, SUM(outstanding_amount) AS bal,
+                     SUM(outstanding_amount * interest_rate) AS w,
+                     SUM(outstanding_amount) FILTER (WHERE interest_rate IS NOT NULL) AS wb
+              FROM cur WHERE status IN ('Active', 'NPA') GROUP BY year, month),
+        p AS (SELECT DISTINCT year, month, net_interest_income FROM profit_loss)
+        SELECT year, month, net_interest_income, bal, w, wb FROM p JOIN b USING (year, month)
+        """
+    ).fetchall()
+    want = {}
+    for y, m, nii, bal, w, wb in rows:
+        a = Decimal(bal) / 100
+        rate = Decimal(w) / Decimal(wb)
+        stressed = Decimal(nii) - a * 100 / 10000 / 12 - a * 1 / 100 * rate / 100 / 12
+        want[(y, m)] = float(stressed.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP"))
+    got = {
+        (r.year, r.month): r.stressed_nii_crores
+        for r in runs.run_stressed_nim(spark, base).where(F.col("scenario") == "moderate").collect()
+    }
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 0.011 for k in want)
