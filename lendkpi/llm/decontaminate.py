@@ -150,7 +150,7 @@ def find_benchmark(
     if parts > 1:
         names = [f"_hits_{i}" for i in range(parts)]
         scanned = documents.select("*", *[s.alias(n) for s, n in zip(scans, names, strict=True)])
-        both = lambda field: reduce(F.concat, [F.col(n)[field] for n in names])
+        both = lambda field: reduce(F.concat, [F.col(n)[field] for n in names])
         scanned = scanned.withColumn(
             "benchmark_hits",
             F.struct(

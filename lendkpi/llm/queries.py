@@ -2,13 +2,48 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkpi.llm import decontaminate, quality
+from lendkpi.llm import bpe, decontaminate, quality, secret_scan
 from lendkpi.llm.tables import read_corpus
 
 
+def word_vocabulary() -> str:
+    """Path of the lower-casing word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Token count, and digests of the token ids and of the decoded text, of every document."""
+    documents = read_corpus(spark, base, "documents").select("doc_id", "text")
+    path = word_vocabulary()
+    return bpe.decode(bpe.encode(documents, path).drop("text"), path).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials found in every document: counts per kind, and all spans."""
+    spans = F.col("secrets")
+    fixed = F.filter(spans, lambda s: s["kind"] != "entropy")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+    found = secret_scan.find_secrets(read_corpus(spark, base, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(secret_scan.spans_text(fixed), 256).alias("base_sha256"),
+        secret_scan.spans_text(spans).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts and the quality verdict of every document."""
     documents = read_corpus(spark, base, "documents").select("doc_id", "text", "lang", "source")
