@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkpi.llm import bpe, decontaminate, quality, secret_scan
+from lendkpi.llm import bpe, decontaminate, quality, secret_scan, similarity
 from lendkpi.llm.tables import read_corpus
 
 
@@ -68,3 +68,8 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
         (hits["n_hit"] > 0).alias("contaminated"),
         hits["spans"].alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    return similarity.group_similar(read_corpus(spark, base, "documents"))

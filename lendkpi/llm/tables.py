@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendkpi.session import checkpointed
 
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Corpus table `name` under `base`."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """df stored once, and marked for broadcast if it has at most `most` rows; a larger one joins by shuffle."""
+    df = checkpointed(df)
+    return F.broadcast(df) if df.count() <= most else df

@@ -137,6 +137,6 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     if count <= 0:
         return np.empty(0, dtype=np.uint64)
     out = np.zeros(count, dtype=np.uint64)
-    for k in range(n):
-        out += words[k : k + count] * np.uint64(2 * 0x2545F4914F6CDD1D * (k + 1) + 1 & 0xFFFFFFFFFFFFFFFF)
+    for k, factor in enumerate(mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)):
+        out += words[k : k + count] * factor
     return mix(out)
