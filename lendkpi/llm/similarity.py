@@ -122,18 +122,23 @@ def _prefixes(sketches: DataFrame, slots: int, percent: int, orders: int) -> Dat
     return found
 
 
-def _may_link(a: str, b: str, percent: int, orders: int) -> Column:
-    """Sizes allow the similarity, and the prefixes meet under every further order."""
-    na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
-    test = 100 * F.least(na, nb) >= percent * F.greatest(na, nb)
-    for k in range(1, orders):
-        test &= F.arrays_overlap(f"{a}.prefix_{k}", f"{b}.prefix_{k}")
-    return test
+def _meeting(pairs: DataFrame, fronts: DataFrame, percent: int, orders: int) -> DataFrame:
+    """The distinct pairs (a, b) whose sizes allow the similarity and whose prefixes meet under every further order."""
+    held = [f"prefix_{k}" for k in range(1, orders)]
+    sides = [
+        fronts.select(F.col("id").alias(side), F.struct("n", *held).alias(f"of_{side}")) for side in ("a", "b")
+    ]
+    both = pairs.distinct().join(sides[0], "a").join(sides[1], "b")
+    na, nb = F.col("of_a.n"), F.col("of_b.n")
+    both = both.where(100 * F.least(na, nb) >= percent * F.greatest(na, nb))
+    for name in held:
+        both = both.where(F.arrays_overlap(f"of_a.{name}", f"of_b.{name}"))
+    return both.select("a", "b")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, percent: int, shingle: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = checkpointed(pairs.distinct())
+    pairs = checkpointed(pairs)
     wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = documents.join(wanted, "id", "left_semi").select("id", _set_reader(shingle)("text").alias("set"))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
@@ -165,28 +170,24 @@ def group_similar(
     copies = small_side(members.where("id <> first").select("id"))
     fronts = checkpointed(_prefixes(sketches.where("n > 0").join(copies, "id", "left_anti"), slots, percent, orders))
 
-    holder = F.struct("id", "n", *[f"prefix_{k}" for k in range(1, orders)])
-    holders = fronts.select(F.explode("prefix_0").alias("token"), holder.alias("x"))
-    pivots = holders.groupBy("token").agg(F.min("x").alias("pivot"))
-    starred = holders.join(pivots, "token").where((F.col("x.id") > F.col("pivot.id")) & _may_link("x", "pivot", percent, orders))
-    links = checkpointed(
-        _verified(starred.select(F.col("x.id").alias("a"), F.col("pivot.id").alias("b")), documents, percent, shingle)
-    )
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return checkpointed(_verified(_meeting(pairs, fronts, percent, orders), documents, percent, shingle))
+
+    holders = fronts.select(F.explode("prefix_0").alias("token"), "id")
+    pivots = holders.groupBy("token").agg(F.min("id").alias("pivot"))
+    links = links_among(holders.join(pivots, "token").where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     components = connected_components(links)
 
     # Each pair still to compare has at least one side outside the component of its token's pivot.
     named = fronts.select("id").join(components, F.col("id") == F.col("node"), "left")
     named = checkpointed(named.select("id", F.coalesce("component", "id").alias("group")))
-    grouped = holders.join(named, F.col("x.id") == F.col("id")).select("token", "x", "group")
-    mains = pivots.join(named, F.col("pivot.id") == F.col("id")).select("token", F.col("id").alias("main_id"), F.col("group").alias("main"))
-    grouped = checkpointed(grouped.join(mains, "token"))
-    outside = grouped.where("group <> main").select("token", F.col("x").alias("y"), F.col("group").alias("other"))
-    rest = outside.join(grouped.where("x.id <> main_id"), "token").where(
-        (F.col("group") != F.col("other"))
-        & ((F.col("group") == F.col("main")) | (F.col("x.id") < F.col("y.id")))
-        & _may_link("x", "y", percent, orders)
+    mains = pivots.join(named, F.col("pivot") == F.col("id")).select("token", "pivot", F.col("group").alias("main"))
+    grouped = checkpointed(holders.join(named, "id").join(mains, "token"))
+    outside = grouped.where("group <> main").select("token", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    rest = outside.join(grouped.where("id <> pivot"), "token").where(
+        "group <> other_group AND (group = main OR id < other)"
     )
-    more = checkpointed(_verified(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), documents, percent, shingle))
+    more = links_among(rest.select(F.col("id").alias("a"), F.col("other").alias("b")))
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     return members.join(components, F.col("first") == F.col("node"), "left").select(
