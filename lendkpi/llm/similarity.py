@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from lendkpi.llm.components import connected_components
-from lendkpi.llm.tables import small_side
+from lendkpi.llm.tables import small_side, stored
 from lendkpi.llm.words import chunks, mix, shingle_hashes, split_words
 from lendkpi.session import checkpointed
 
@@ -138,12 +138,13 @@ def _meeting(pairs: DataFrame, fronts: DataFrame, percent: int, orders: int) ->
 
 def _verified(pairs: DataFrame, documents: DataFrame, percent: int, shingle: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = checkpointed(pairs)
-    wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = documents.join(wanted, "id", "left_semi").select("id", _set_reader(shingle)("text").alias("set"))
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
-    )
+    pairs = small_side(pairs)
+
+    def sets(side: str) -> DataFrame:
+        wanted = documents.join(pairs, documents["id"] == pairs[side], "left_semi")
+        return wanted.select(F.col("id").alias(side), _set_reader(shingle)("text").alias(f"set_{side}"))
+
+    both = sets("a").join(pairs, "a").join(sets("b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
@@ -161,14 +162,13 @@ def group_similar(
     """
     documents = documents.select(F.col("doc_id").alias("id"), "text")
     slots = max(orders, int(100 / (1.3 * (100 - percent))))
-    sketches = checkpointed(
-        documents.select("id", _sketcher(shingle, percent, orders, slots)("text").alias("s")).select("id", "s.*")
-    )
-    equal = ["n", "low", "high"]
-    firsts = sketches.where("n > 0").groupBy(*equal).agg(F.min("id").alias("first"))
-    members = checkpointed(sketches.select("id", *equal).join(firsts, equal, "left").select("id", "n", "first"))
-    copies = small_side(members.where("id <> first").select("id"))
-    fronts = checkpointed(_prefixes(sketches.where("n > 0").join(copies, "id", "left_anti"), slots, percent, orders))
+    sketches = documents.select("id", _sketcher(shingle, percent, orders, slots)("text").alias("s")).select("id", "s.*")
+    with stored(sketches, "sketches") as kept:
+        equal = ["n", "low", "high"]
+        firsts = kept.where("n > 0").groupBy(*equal).agg(F.min("id").alias("first"))
+        members = checkpointed(kept.select("id", *equal).join(firsts, equal, "left").select("id", "n", "first"))
+        copies = small_side(members.where("id <> first").select("id"))
+        fronts = checkpointed(_prefixes(kept.where("n > 0").join(copies, "id", "left_anti"), slots, percent, orders))
 
     def links_among(pairs: DataFrame) -> DataFrame:
         return checkpointed(_verified(_meeting(pairs, fronts, percent, orders), documents, percent, shingle))

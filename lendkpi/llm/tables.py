@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkpi.session import checkpointed
+from lendkpi.session import checkpointed, scratch_dir
 
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -17,3 +20,16 @@ def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
     """df stored once, and marked for broadcast if it has at most `most` rows; a larger one joins by shuffle."""
     df = checkpointed(df)
     return F.broadcast(df) if df.count() <= most else df
+
+
+@contextmanager
+def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """df written to a new shared folder and read back; the folder goes when the block ends."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
