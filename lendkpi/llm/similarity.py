@@ -2,10 +2,11 @@
 
 Two documents whose shingle sets have a Jaccard similarity of t or more share
 at least one of the first (1 - t) n + 1 shingles of each, under any order of
-all shingles that both follow.  Each order used here puts another hash class
-of shingles first, the rarest ones ahead, so that shared boilerplate comes
-last and only one class is counted and shuffled per order.  Candidates must
-meet in the prefixes of every order before their sets are compared.
+all shingles that both follow.  The orders used here all start with one hash
+class of shingles, the rarest ahead, so that shared boilerplate comes last and
+only that class is counted and shuffled; they differ in how they rank equally
+rare ones.  Candidates must meet in the prefixes of every order before their
+sets are compared.
 
 Links are wanted for groups, so a shingle's holders are first compared with
 one of them only.  What that leaves unconnected is then compared in full, so
@@ -27,9 +28,9 @@ from lendkpi.session import checkpointed
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-ORDERS = 2
+ORDERS = 3
 
-_KIND = "n bigint, low bigint, high bigint, tokens array<bigint>, sent array<int>"
+_KIND = "n bigint, low bigint, high bigint, tokens array<bigint>"
 
 
 def _sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -57,34 +58,28 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _tokens(hashes: np.ndarray, order: int, slots: int, percent: int) -> np.ndarray:
-    """The shingles of one order's class, and the next ones by hash where the class is shorter than the prefix.
+def first_tenths(percent: int) -> int:
+    """Tenths of all shingles in the class that every order starts with: well over twice the prefix."""
+    return min(10, max(1, round(0.27 * (100 - percent))))
 
-    The lowest bits of a token name its order, so that orders stay apart.
-    """
-    mine = (hashes >> np.uint64(33)) % np.uint64(slots) == order
+
+def _tokens(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of the first class, and the next ones by hash where those are fewer than the prefix."""
+    mine = (hashes >> np.uint64(33)) % np.uint64(10) < first_tenths(percent)
     own = hashes[mine]
     lack = prefix_length(len(hashes), percent) - len(own)
-    if lack > 0:
-        own = np.concatenate((own, hashes[~mine][:lack]))
-    return (own & ~np.uint64(7)) | np.uint64(order)
+    return np.concatenate((own, hashes[~mine][:lack])) if lack > 0 else own
 
 
-def _sketcher(shingle: int, percent: int, orders: int, slots: int):
+def _sketcher(shingle: int, percent: int):
     @arrow_udf(_KIND)
     def sketch(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, shingle)
-        tokens = [[_tokens(s, k, slots, percent) for k in range(orders)] if len(s) else [s] * orders for s in sets]
-        salted = [mix(s) for s in sets]
+        sums = [[int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (s, mix(s))] for s in sets]
+        tokens = [_tokens(s, percent).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+        columns = [[len(s) for s in sets], [a for a, _ in sums], [b for _, b in sums]]
         return pa.StructArray.from_arrays(
-            [
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
-                pa.array([int(s.sum(dtype=np.uint64).astype(np.int64)) for s in salted], pa.int64()),
-                _lists([np.concatenate(t).view(np.int64) for t in tokens], pa.int64()),
-                _lists([np.array([len(x) for x in t], np.int32) for t in tokens], pa.int32()),
-            ],
-            ["n", "low", "high", "tokens", "sent"],
+            [*(pa.array(c, pa.int64()) for c in columns), _lists(tokens, pa.int64())], ["n", "low", "high", "tokens"]
         )
 
     return sketch
@@ -98,28 +93,26 @@ def _set_reader(shingle: int):
     return shingle_set
 
 
-def _prefixes(sketches: DataFrame, slots: int, percent: int, orders: int) -> DataFrame:
+def _prefixes(sketches: DataFrame, percent: int, orders: int) -> DataFrame:
     """Per document, the prefix tokens of each order that another document holds too: (id, n, prefix_0, ...).
 
-    Documents whose prefix is theirs alone under any order can have no partner and are left out.
+    Tokens of one document alone come first.  Where they fill the prefix, the
+    document can have no partner and is left out.
     """
     tokens = sketches.select("id", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    order = F.col("token").bitwiseAND(F.lit(7))
-    later = F.pmod(F.shiftrightunsigned("token", 33), F.lit(slots)) != order
-    ranked = F.struct(later.alias("later"), "holders", "token")
-    held = [F.collect_list(F.when(order == k, ranked)).alias(f"held_{k}") for k in range(orders)]
-    found = tokens.join(shared, "token").groupBy("id").agg(*held).join(sketches.select("id", "n", "sent"), "id")
+    later = F.pmod(F.shiftrightunsigned("token", 33), F.lit(10)) >= first_tenths(percent)
+    held = F.collect_list(F.struct(later.alias("later"), "holders", "token")).alias("held")
+    found = tokens.join(shared, "token").groupBy("id").agg(held)
+    found = found.join(sketches.select("id", "n", F.size("tokens").alias("sent")), "id")
     length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    fronts = []
-    for k in range(orders):
-        alone = F.col("sent")[k] - F.size(f"held_{k}")
-        ordered = F.array_sort(f"held_{k}")["token"]
-        fronts.append(F.slice(ordered, 1, F.greatest(length - alone, F.lit(0)).cast("int")).alias(f"prefix_{k}"))
-    found = found.select("id", "n", *fronts)
-    for k in range(orders):
-        found = found.where(F.size(f"prefix_{k}") > 0)
-    return found
+    found = found.withColumn("take", (length - F.col("sent") + F.size("held")).cast("int")).where("take > 0")
+
+    def front(k: int) -> Column:
+        rank = lambda x: F.struct(x["later"], x["holders"], F.xxhash64(x["token"], F.lit(k)), x["token"].alias("token"))
+        return F.slice(F.array_sort(F.transform("held", rank)), F.lit(1), F.col("take"))["token"]
+
+    return found.select("id", "n", *[front(k).alias(f"prefix_{k}") for k in range(orders)])
 
 
 def _meeting(pairs: DataFrame, fronts: DataFrame, percent: int, orders: int) -> DataFrame:
@@ -158,17 +151,15 @@ def group_similar(
     letters in lower case) have a Jaccard similarity of `percent` % or more.  A
     text of fewer words is one shingle; a null or wordless text has none, links
     with nothing and is its own component.  Repeated rows give repeated rows.
-    At most eight orders.
     """
     documents = documents.select(F.col("doc_id").alias("id"), "text")
-    slots = max(orders, int(100 / (1.3 * (100 - percent))))
-    sketches = documents.select("id", _sketcher(shingle, percent, orders, slots)("text").alias("s")).select("id", "s.*")
+    sketches = documents.select("id", _sketcher(shingle, percent)("text").alias("s")).select("id", "s.*")
     with stored(sketches, "sketches") as kept:
         equal = ["n", "low", "high"]
         firsts = kept.where("n > 0").groupBy(*equal).agg(F.min("id").alias("first"))
         members = checkpointed(kept.select("id", *equal).join(firsts, equal, "left").select("id", "n", "first"))
         copies = small_side(members.where("id <> first").select("id"))
-        fronts = checkpointed(_prefixes(kept.where("n > 0").join(copies, "id", "left_anti"), slots, percent, orders))
+        fronts = checkpointed(_prefixes(kept.where("n > 0").join(copies, "id", "left_anti"), percent, orders))
 
     def links_among(pairs: DataFrame) -> DataFrame:
         return checkpointed(_verified(_meeting(pairs, fronts, percent, orders), documents, percent, shingle))
