@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkpi.llm import bpe, decontaminate, quality, secret_scan, similarity
+from lendkpi.llm import (
+    bpe,
+    decontaminate,
+    lengths,
+    ngram_scores,
+    quality,
+    repeats,
+    secret_scan,
+    similarity,
+    warc,
+)
 from lendkpi.llm.tables import read_corpus
+from lendkpi.session import scratch_dir
 
 
 def word_vocabulary() -> str:
@@ -73,3 +84,35 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return similarity.group_similar(read_corpus(spark, base, "documents"))
+
+
+def language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How well the rest of the corpus predicts the words of every document."""
+    return ngram_scores.score_documents(read_corpus(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that earlier ones hold, and where those were."""
+    documents = read_corpus(spark, base, "documents").select("doc_id", "text")
+    words = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, p: n + p["words"])
+    return repeats.remove_repeats(documents).select("doc_id", words.alias("n_removed_words"), "removed", "text")
+
+
+def context_limits(spark: SparkSession, base: str) -> DataFrame:
+    """Token totals of the corpus under every context limit."""
+    encoded = bpe.encode(read_corpus(spark, base, "documents").select("text"), word_vocabulary())
+    return lengths.context_totals(lengths.length_histogram(encoded))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as its web archive's index knows it, after archives and index are written and read back."""
+    folder = scratch_dir(spark, "archives")
+    warc.write_archives(read_corpus(spark, base, "pages"), f"{folder}/records")
+    warc.write_index(warc.captures(warc.read_archives(spark, f"{folder}/records")), f"{folder}/index")
+    return warc.read_index(spark, f"{folder}/index").select(
+        "page_id",
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        "refers_to",
+    )

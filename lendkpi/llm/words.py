@@ -140,3 +140,10 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k, factor in enumerate(mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)):
         out += words[k : k + count] * factor
     return mix(out)
+
+
+def running_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run of word hashes from start to end."""
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(_MULTIPLIER, len(words)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(words))[start])
