@@ -12,6 +12,7 @@ from lendkpi.llm import (
     decontaminate,
     lengths,
     ngram_scores,
+    personal_data,
     quality,
     repeats,
     secret_scan,
@@ -116,3 +117,17 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
         F.col("type").alias("record_type"),
         "refers_to",
     )
+
+
+def personal_data_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data found in every document: counts per kind, and all spans."""
+    spans = F.col("personal")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+    fixed = F.filter(spans, lambda s: s["kind"].isin(*personal_data.KINDS))
+    found = personal_data.find_personal_data(read_corpus(spark, base, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(secret_scan.spans_text(fixed), 256).alias("base_sha256"),
+        secret_scan.spans_text(spans).alias("spans"),
+    )
