@@ -94,9 +94,9 @@ def _set_reader(shingle: int):
 
 
 def _prefixes(sketches: DataFrame, percent: int, orders: int) -> DataFrame:
-    """Per document, the prefix tokens of each order that another document holds too: (id, n, prefix_0, ...).
+    """Per document, the prefix tokens of each order that another document holds too: (id, n, ahead, prefix_0, ...).
 
-    Tokens of one document alone come first.  Where they fill the prefix, the
+    Tokens of one document alone come first; `ahead` counts them.  Where they fill the prefix, the
     document can have no partner and is left out.
     """
     tokens = sketches.select("id", F.explode("tokens").alias("token"))
@@ -106,13 +106,23 @@ def _prefixes(sketches: DataFrame, percent: int, orders: int) -> DataFrame:
     found = tokens.join(shared, "token").groupBy("id").agg(held)
     found = found.join(sketches.select("id", "n", F.size("tokens").alias("sent")), "id")
     length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    found = found.withColumn("take", (length - F.col("sent") + F.size("held")).cast("int")).where("take > 0")
+    alone = F.col("sent") - F.size("held")
+    found = found.withColumn("take", (length - alone).cast("int")).where("take > 0")
+    # A set that had to fill up its prefix by hash has no exact places, and 0 is safe.
+    ahead = F.when(F.col("sent") > length, alone).otherwise(0)
 
     def front(k: int) -> Column:
         rank = lambda x: F.struct(x["later"], x["holders"], F.xxhash64(x["token"], F.lit(k)), x["token"].alias("token"))
         return F.slice(F.array_sort(F.transform("held", rank)), F.lit(1), F.col("take"))["token"]
 
-    return found.select("id", "n", *[front(k).alias(f"prefix_{k}") for k in range(orders)])
+    return found.select("id", "n", ahead.alias("ahead"), *[front(k).alias(f"prefix_{k}") for k in range(orders)])
+
+
+def _can_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can still be similar enough when the tokens ahead of their first common one are not shared."""
+    na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
+    common = F.least(na - F.col(f"{a}.place"), nb - F.col(f"{b}.place"))
+    return 100 * common >= percent * (na + nb - common)
 
 
 def _meeting(pairs: DataFrame, fronts: DataFrame, percent: int, orders: int) -> DataFrame:
@@ -164,21 +174,26 @@ def group_similar(
     def links_among(pairs: DataFrame) -> DataFrame:
         return checkpointed(_verified(_meeting(pairs, fronts, percent, orders), documents, percent, shingle))
 
-    holders = fronts.select(F.explode("prefix_0").alias("token"), "id")
-    pivots = holders.groupBy("token").agg(F.min("id").alias("pivot"))
-    links = links_among(holders.join(pivots, "token").where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    place = F.when(F.col("ahead") > 0, F.col("ahead") + F.col("pos")).otherwise(0)
+    holders = fronts.select("id", "n", "ahead", F.posexplode("prefix_0").alias("pos", "token"))
+    holders = holders.select("token", F.struct("id", "n", place.alias("place")).alias("x"))
+    pivots = holders.groupBy("token").agg(F.min("x").alias("pivot"))
+    starred = holders.join(pivots, "token").where((F.col("x.id") > F.col("pivot.id")) & _can_link("x", "pivot", percent))
+    links = links_among(starred.select(F.col("x.id").alias("a"), F.col("pivot.id").alias("b")))
     components = connected_components(links)
 
     # Each pair still to compare has at least one side outside the component of its token's pivot.
     named = fronts.select("id").join(components, F.col("id") == F.col("node"), "left")
     named = checkpointed(named.select("id", F.coalesce("component", "id").alias("group")))
-    mains = pivots.join(named, F.col("pivot") == F.col("id")).select("token", "pivot", F.col("group").alias("main"))
-    grouped = checkpointed(holders.join(named, "id").join(mains, "token"))
-    outside = grouped.where("group <> main").select("token", F.col("id").alias("other"), F.col("group").alias("other_group"))
-    rest = outside.join(grouped.where("id <> pivot"), "token").where(
-        "group <> other_group AND (group = main OR id < other)"
+    mains = pivots.join(named, F.col("pivot.id") == F.col("id")).select("token", "pivot.id", F.col("group").alias("main"))
+    mains = mains.withColumnRenamed("id", "main_id")
+    grouped = holders.join(named, F.col("x.id") == F.col("id")).select("token", "x", "group")
+    grouped = checkpointed(grouped.join(mains, "token"))
+    outside = grouped.where("group <> main").select("token", F.col("x").alias("y"), F.col("group").alias("other_group"))
+    rest = outside.join(grouped.where("x.id <> main_id"), "token").where(
+        F.expr("group <> other_group AND (group = main OR x.id < y.id)") & _can_link("x", "y", percent)
     )
-    more = links_among(rest.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    more = links_among(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     return members.join(components, F.col("first") == F.col("node"), "left").select(
