@@ -206,9 +206,8 @@ def top_geographies_by_npa(loans: DataFrame, k: int = 5, *, current: bool = True
     """The k geographies with the most NPA balance over all months.
 
     The share's denominator is the sum of every group's rounded amount,
-    taken before the limit, as a scalar subquery over the grouped rows.
-    Only the top k rows are ranked: every group with a larger rounded amount
-    is among them, so the rank over the top k equals the rank over all groups.
+    taken before the limit, as a scalar subquery over the grouped rows, and
+    the rank counts all groups with a larger rounded amount.
     """
     book = current_loans(loans) if current else loans
     groups = (
@@ -224,7 +223,8 @@ def top_geographies_by_npa(loans: DataFrame, k: int = 5, *, current: bool = True
 
 def _rank_top_geographies(groups: DataFrame, k: int) -> DataFrame:
     total = groups.agg(F.sum("amt")).scalar()
-    ranked = groups.withColumn("share", pct("amt", total))
+    rank = F.rank().over(Window.orderBy(F.col("amt").desc())).cast("int")
+    ranked = groups.withColumn("share", pct("amt", total)).withColumn("npa_rank", rank)
     order = [F.col("share").desc_nulls_last(), F.col("amt").desc(), F.col("geography").asc_nulls_last()]
     top = ranked.orderBy(*order).limit(k)
     return top.select(
@@ -232,7 +232,7 @@ def _rank_top_geographies(groups: DataFrame, k: int) -> DataFrame:
         as_double("amt").alias("npa_outstanding_crores"),
         "npa_loan_count",
         as_double("share").alias("npa_contribution_pct"),
-        F.rank().over(Window.orderBy(F.col("amt").desc())).cast("int").alias("npa_rank"),
+        "npa_rank",
     ).orderBy(
         F.col("npa_contribution_pct").desc_nulls_last(),
         F.col("npa_outstanding_crores").desc(),
@@ -357,7 +357,7 @@ def ticket_size_quantiles(loans: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy
     ).orderBy(F.col("product_type").asc_nulls_last())
 
 
-def roll_rate_matrix(loans: DataFrame, buckets=DPD_BUCKETS) -> DataFrame:
+def roll_rate_matrix(loans: DataFrame) -> DataFrame:
     """Month-to-month migration of live balance between DPD buckets.
 
     A loan present in consecutive months contributes its balance in the
@@ -366,16 +366,18 @@ def roll_rate_matrix(loans: DataFrame, buckets=DPD_BUCKETS) -> DataFrame:
     from-bucket's migrating balance that moved to the to-bucket.
     """
     cur = current_loans(loans).where(is_live("status"))
-    a = cur.select(
+    following = Window.partitionBy("loan_id").orderBy("_t")
+    positions = cur.select(
         "loan_id",
         ordinal().alias("_t"),
-        "year",
-        "month",
         F.col("dpd_bucket").alias("from_bucket"),
         F.col("outstanding_amount").alias("bal"),
+    ).select(
+        "*",
+        F.lead("_t").over(following).alias("_next"),
+        F.lead("from_bucket").over(following).alias("to_bucket"),
     )
-    b = cur.select("loan_id", (ordinal() - 1).alias("_t"), F.col("dpd_bucket").alias("to_bucket"))
-    moves = a.join(b, ["loan_id", "_t"]).groupBy("from_bucket", "to_bucket").agg(
+    moves = positions.where(F.col("_next") == F.col("_t") + 1).groupBy("from_bucket", "to_bucket").agg(
         F.count(F.lit(1)).alias("n_moves"), F.sum("bal").alias("bal")
     )
     from_total = F.sum("bal").over(Window.partitionBy("from_bucket"))

@@ -250,8 +250,9 @@ def implied_interest_rate(loans: DataFrame, term: int = 36, iterations: int = 8,
     The instalment rises with the rate and is convex in it, so Newton steps
     from the small-rate approximation, kept inside [1e-6, max_rate], reach
     the root to about 1e-6 of a percentage point in a handful of steps.
-    Rows whose EMI lies outside the instalments at 0% and at max_rate get
-    null.  Every step is a built-in expression in generated code.
+    Whether instalments repay less than, exactly or more than the balance is
+    decided in decimals: exactly means a rate of 0.  Rows whose EMI lies
+    outside the instalments at 0% and at max_rate get null.  Every step is a built-in expression in generated code.
     """
     cur = current_loans(loans).where(
         is_live("status") & (F.col("outstanding_amount") > 0) & (F.col("emi_amount") > 0)
@@ -262,6 +263,7 @@ def implied_interest_rate(loans: DataFrame, term: int = 36, iterations: int = 8,
         F.col("outstanding_amount").cast("double").alias("_p"),
         F.col("emi_amount").cast("double").alias("_e"),
         F.col("interest_rate").cast("double").alias("stored_rate"),
+        F.signum(F.col("emi_amount") * term - F.col("outstanding_amount")).alias("_over"),
     )
     first = (F.col("_e") - F.col("_p") / term) * (2.0 * term) / (F.col("_p") * (term + 1)) * 1200.0
     df = df.withColumn("_r", F.least(F.greatest(first, F.lit(1e-6)), F.lit(max_rate)))
@@ -272,9 +274,10 @@ def implied_interest_rate(loans: DataFrame, term: int = 36, iterations: int = 8,
         f = p * i / d - e
         slope = p * (d - i * term * g / (1.0 + i)) / (d * d) / 1200.0
         step = F.least(F.greatest(F.col("_r") - f / slope, F.lit(1e-6)), F.lit(max_rate))
-        df = df.select(*KEY, "_p", "_e", "stored_rate", step.alias("_r"))
-    solvable = (e >= p / term) & (e <= _instalment(p, F.lit(max_rate), term))
-    return df.select(*KEY, F.when(solvable, F.col("_r")).alias("implied_rate"), "stored_rate")
+        df = df.select(*KEY, "_p", "_e", "stored_rate", "_over", step.alias("_r"))
+    solvable = (F.col("_over") > 0) & (e <= _instalment(p, F.lit(max_rate), term))
+    rate = F.when(F.col("_over") == 0, F.lit(0.0)).when(solvable, F.col("_r"))
+    return df.select(*KEY, rate.alias("implied_rate"), "stored_rate")
 
 
 def build_expected_collections(

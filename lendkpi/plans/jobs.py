@@ -30,10 +30,13 @@ def write_partitioned(df: DataFrame, path: str, *, dynamic: bool = False) -> Non
     """Write df as Parquet partitioned by year and month.
 
     With `dynamic`, only the partitions present in df are replaced; otherwise
-    the whole table at `path` is replaced.
+    the whole table at `path` is replaced.  Rows are gathered by month first,
+    in parts of Spark's advisory size, so the number of files follows the data
+    and not the number of tasks.
     """
     w = (
-        df.sortWithinPartitions(*PARTITIONS)
+        df.hint("rebalance", *[F.col(c) for c in PARTITIONS])
+        .sortWithinPartitions(*PARTITIONS)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*PARTITIONS)

@@ -27,8 +27,7 @@ from lendkpi.schemas import LOAN_FEED
 
 FEED_HEADER = ",".join(f.name for f in LOAN_FEED.fields)
 
-# Split on commas that are followed by an even number of quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELD_END = "\u0001,\u0001"
 _BOM = "\ufeff"
 
 
@@ -48,6 +47,13 @@ def _unquoted(raw: Column) -> Column:
     return F.when(quoted, inner).when((raw != "") & (raw != "NA"), raw)
 
 
+def _fields(parts: str) -> Column:
+    """Raw fields of a line, given cut at its quotes: split at the commas that an even number of quotes follows."""
+    outside = lambda i: (F.size(parts) - 1 - i) % 2 == 0
+    marked = F.transform(parts, lambda part, i: F.when(outside(i), F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part))
+    return F.split(F.array_join(marked, '"'), _FIELD_END, -1)
+
+
 def _stage(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
     """Add `exprs` as columns through a one-row generator.
 
@@ -91,7 +97,8 @@ def scan_feed_lines(lines: DataFrame, header: str = FEED_HEADER, schema=LOAN_FEE
         & ~F.col("text").startswith("#")
     )
     n = len(schema.fields)
-    split = data.select("file_name", "line_no", "text", F.split("text", _SPLIT, -1).alias("_f"))
+    cut = _stage(data, ["file_name", "line_no", "text"], [F.split("text", '"', -1).alias("_q")])
+    split = cut.select("file_name", "line_no", "text", _fields("_q").alias("_f"))
     texts = _stage(
         split,
         ["file_name", "line_no", "text"],

@@ -5,15 +5,24 @@ A table named `name` is looked for under a base folder as `name.parquet`
 Parquet is checked column by column against the fixed schema; CSV is read
 with the fixed schema and `enforceSchema=False`, so Spark compares the header
 with the schema and binds nothing by position silently.
+
+Two layouts besides the fixed one are taken as well: tables partitioned by
+year and month, whose partition columns Spark puts last, and tables without
+`extracted_at`, which hold one version per row and get a null there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendkpi.schemas import REPORT_TABLES, TABLES
 
 
+PARTITIONS = ("year", "month")
+
+
 class SchemaMismatchError(ValueError):
     """A table's columns differ in name, order or type from its fixed schema."""
 
@@ -35,9 +44,21 @@ def table_path(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
     raise FileNotFoundError(f"table {name!r} not found under {base!r}")
 
 
+def _in_file_order(name: str, df: DataFrame) -> DataFrame:
+    """df in file order if its layout is one of the known others, else df as it is."""
+    names = TABLES[name].fieldNames()
+    undated = [c for c in names if c != "extracted_at"]
+    for layout in (names, undated):
+        if df.columns in (layout, [c for c in layout if c not in PARTITIONS] + list(PARTITIONS)):
+            missing = F.lit(None).cast("timestamp").alias("extracted_at")
+            return df.select(*[c if c in layout else missing for c in names])
+    return df
+
+
 def check_schema(name: str, df: DataFrame) -> DataFrame:
     """Fail, naming the table and column, unless df has exactly the fixed columns."""
     expected = TABLES[name]
+    df = _in_file_order(name, df)
     got = df.schema.fields
     for i, field in enumerate(expected.fields):
         if i >= len(got):
@@ -61,13 +82,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     path, fmt = table_path(spark, base, name)
     if fmt == "parquet":
         return check_schema(name, spark.read.parquet(path))
-    return (
-        spark.read.schema(TABLES[name])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    reader = spark.read.option("header", True)
+    schema = TABLES[name]
+    undated = StructType([f for f in schema.fields if f.name != "extracted_at"])
+    if reader.csv(path).columns == undated.fieldNames():
+        schema = undated
+    rows = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+    return _in_file_order(name, rows)
 
 
 def load_tables(

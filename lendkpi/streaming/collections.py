@@ -1,9 +1,9 @@
 """Monthly collection totals from a stream of collection rows.
 
-Rows arrive in `extracted_at` order as Parquet files.  Exact repeats are
-removed by a streaming `dropDuplicates` over all columns with a watermark on
-`extracted_at`: repeats share their extraction instant, so the dedupe state
-only has to cover the lateness window and is evicted behind the watermark.
+Rows arrive as Parquet files in any order.  Exact repeats share their
+extraction day, so each micro-batch is compared with the digests kept for the
+days it holds; no row is dropped for being old.  Digests are written under
+their batch id, and a batch that runs again ignores its own.
 
 A row counts toward its (year, month) only if it was extracted at most
 `lateness_days` after the first instant of the following month; later rows
@@ -21,10 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendkpi import schemas
 from lendkpi.functions.exprs import as_double, pct, period, r2
+from lendkpi.sources.tables import path_exists
 
 PARTIAL_SCHEMA = (
     "year int, month int, due decimal(38,2), collected decimal(38,2), late_rows bigint, counted_rows bigint, batch_id bigint"
 )
+SEEN_SCHEMA = "digest binary, batch_id bigint, day date"
 
 
 def collection_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,6 +56,21 @@ def batch_partials(batch: DataFrame, lateness_days: int, batch_id: int) -> DataF
     )
 
 
+def _digest() -> F.Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*schemas.COLLECTIONS.fieldNames())), 256))
+
+
+def unseen_rows(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The batch's distinct rows that no earlier batch held, with columns digest and day."""
+    spark = batch.sparkSession
+    rows = batch.distinct().withColumns({"digest": _digest(), "day": F.to_date("extracted_at")})
+    if not path_exists(spark, seen_path):
+        return rows
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+    return rows.join(seen, ["day", "digest"], "left_anti")
+
+
 def start_collections_monthly(
     spark: SparkSession,
     source_dir: str,
@@ -65,21 +82,23 @@ def start_collections_monthly(
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that maintains per-batch monthly partial totals."""
-    stream = (
-        collection_stream(spark, source_dir, max_files_per_trigger)
-        .withWatermark("extracted_at", f"{lateness_days} days")
-        .dropDuplicates(schemas.COLLECTIONS.fieldNames())
-    )
+    """Start the stream that maintains per-batch monthly partial totals.
+
+    Row digests are kept beside them, in the folder `<partials_path>_seen`.
+    """
+    stream = collection_stream(spark, source_dir, max_files_per_trigger)
+    seen_path = f"{partials_path.rstrip('/')}_seen"
+
+    def replace_batch(df: DataFrame, path: str, *by: str) -> None:
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        w.partitionBy("batch_id", *by).parquet(path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch_partials(batch, lateness_days, batch_id)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(partials_path)
-        )
+        rows = unseen_rows(batch, seen_path, batch_id).persist()
+        replace_batch(batch_partials(rows, lateness_days, batch_id), partials_path)
+        digests = rows.select("digest", "day", F.lit(batch_id).cast("long").alias("batch_id"))
+        replace_batch(digests.hint("rebalance", F.col("day")), seen_path, "day")
+        rows.unpersist()
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     if name:

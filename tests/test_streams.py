@@ -70,3 +70,18 @@ def test_loan_dedupe_appends_each_row_once_across_replays(spark):
         _run(loan_stream.start_loan_dedupe(spark, f"{d}/in", f"{d}/sink", f"{d}/c", max_files_per_trigger=None))
     got = sorted((r.loan_id, r.extracted_at) for r in loan_stream.read_sink(spark, f"{d}/sink").collect())
     assert got == [(1, t0), (1, t1), (2, t0)]
+
+
+def test_unsorted_collections_lose_no_rows_with_default_settings(spark):
+    # Made-up rows over two years, landed one file at a time with the newest first.
+    rows = [
+        (i, 1 + i % 12, 2022 + i % 2, D("10.00"), D("9.00"), D("0.9000"), dt.datetime(2022 + i % 2, 1 + i % 12, 28))
+        for i in range(48)
+    ]
+    d = _dir()
+    for part in (rows[1::2], rows[0::2], rows[5:20]):
+        spark.createDataFrame(part, schemas.COLLECTIONS).coalesce(1).write.mode("append").parquet(f"{d}/in")
+    _run(coll_stream.start_collections_monthly(spark, f"{d}/in", f"{d}/p", f"{d}/c"))
+    got = coll_stream.monthly_totals(spark, f"{d}/p").collect()
+    assert sum(r.total_due for r in got) == 480.0
+    assert sum(r.late_rows for r in got) == 0
