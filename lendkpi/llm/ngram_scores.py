@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from lendkpi.llm.words import chunks, shingle_hashes, split_words
 
@@ -24,7 +25,7 @@ _FIELDS = ("gram", "before", "word", "n")
 def _pairs(texts: pa.Array) -> pa.Array:
     """Distinct word pairs of each text with their counts; the first word follows a start mark, hash 0."""
     w = split_words(texts)
-    before = np.concatenate(([0], w.hash[:-1])).astype(np.uint64) if len(w.hash) else w.hash
+    before = np.concatenate((np.zeros(1, np.uint64), w.hash))[:-1]
     before[w.first[:-1][w.count() > 0]] = 0
     gram = shingle_hashes(np.stack((before, w.hash), 1).ravel(), 2)[::2]
     rows, sizes = [], [0]
@@ -38,7 +39,7 @@ def _pairs(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), values)
 
 
-@arrow_udf("array<struct<gram: bigint, before: bigint, word: bigint, n: bigint>>")
+@arrow_udf(ArrayType(StructType([StructField(name, LongType()) for name in _FIELDS])))
 def word_pairs(texts: pa.Array) -> pa.Array:
     """Distinct pairs of neighbouring words, as hashes, with their counts."""
     return pa.concat_arrays([_pairs(part) for part in chunks(texts)])

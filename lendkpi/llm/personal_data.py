@@ -19,13 +19,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BinaryType
 
+from lendkpi.llm.secret_scan import SPANS
 from lendkpi.llm.tagger import Tagger, codes
 
 KINDS = ("email", "ip", "card", "phone")
 #: Spans that only the tagger finds are listed after those of the patterns, under names of their own.
 LIKELY = tuple(f"likely_{kind}" for kind in KINDS)
-SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # Runs are taken whole and entered at their start only, or long ones would be tried from every place.
 EMAIL = regex.compile(
@@ -95,7 +96,7 @@ def labelled_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return _windows(text, starts, codes(text)), _windows(text, starts, tags)
 
 
-@arrow_udf("array<binary>")
+@arrow_udf(ArrayType(BinaryType()))
 def _training_rows(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts:

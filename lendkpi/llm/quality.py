@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lendkpi.llm.words import Words, chunks, shingle_hashes, split_words
 from lendkpi.session import checkpointed
@@ -70,7 +71,7 @@ def _word_bytes(w: Words) -> np.ndarray:
     return total[w.first[1:]] - total[w.first[:-1]]
 
 
-@arrow_udf(", ".join(f"{name} bigint" for name in COUNTS))
+@arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def text_counts(texts: pa.Array) -> pa.Array:
     """Word, symbol, line and repetition counts of whole texts; all 0 for a null text."""
     return pa.concat_arrays([_measure(split_words(part, fold_case=False)) for part in chunks(texts)])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lendkpi.llm.secret_scan import masked
 from lendkpi.llm.tables import small_side
@@ -50,7 +51,13 @@ def _units(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, w.first).astype(np.int32)), units)
 
 
-@arrow_udf("array<struct<digest: bigint, start: int, end: int, words: int>>")
+@arrow_udf(
+    ArrayType(
+        StructType(
+            [StructField("digest", LongType()), *[StructField(name, IntegerType()) for name in ("start", "end", "words")]]
+        )
+    )
+)
 def text_units(texts: pa.Array) -> pa.Array:
     """The units of each text in order, with their place in characters; none for a null text."""
     return pa.concat_arrays([_units(part) for part in chunks(texts)])

@@ -17,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "entropy")
-SPANS = "array<struct<kind: string, start: int, end: int>>"
+SPANS = ArrayType(
+    StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
+)
 
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(
@@ -43,7 +46,8 @@ ALLOWED = re.compile(
 )
 
 _DIGITS = b"0123456789"
-_GAIN = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
+# A window holds one character more while it moves.
+_GAIN = [0.0] + [n * log2(n) for n in range(1, WINDOW + 2)]
 
 
 def random_part(text: str, limit: float, window: int = WINDOW) -> tuple[int, int] | None:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType, StringType
 
 from lendkpi.llm.tables import small_side
 
@@ -152,12 +153,12 @@ def captures(records: DataFrame) -> DataFrame:
     )
 
 
-@arrow_udf("binary")
+@arrow_udf(BinaryType())
 def _compress(lines: pa.Array) -> pa.Array:
     return pa.array([zlib.compress(x.as_py().encode()) for x in lines], pa.binary())
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def _expand(blocks: pa.Array) -> pa.Array:
     return pa.array([zlib.decompress(x.as_py()).decode() for x in blocks], pa.string())
 
