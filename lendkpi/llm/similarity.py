@@ -2,11 +2,14 @@
 
 Two documents whose shingle sets have a Jaccard similarity of t or more share
 at least one of the first (1 - t) n + 1 shingles of each, under any order of
-all shingles that both follow.  The orders used here all start with one hash
-class of shingles, the rarest ahead, so that shared boilerplate comes last and
-only that class is counted and shuffled; they differ in how they rank equally
-rare ones.  Candidates must meet in the prefixes of every order before their
-sets are compared.
+all shingles that both follow.  The orders used here put the rarest shingles
+first, so that shared boilerplate comes last; they differ in how they rank
+equally rare ones.  Candidates must meet in the prefixes of every order before
+their sets are compared.
+
+A document with more than (1 - t) n shingles that no other one holds has no
+partner.  Counting one hash class of the shingles shows that for most
+documents at little cost; only the others are looked at in full.
 
 Links are wanted for groups, so a shingle's holders are first compared with
 one of them only.  What that leaves unconnected is then compared in full, so
@@ -30,7 +33,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 ORDERS = 3
 
-_KIND = "n bigint, low bigint, high bigint, tokens array<bigint>"
+_KIND = "n bigint, low bigint, high bigint, sample array<bigint>"
 
 
 def _sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -53,33 +56,22 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
-def prefix_length(n: int, percent: int) -> int:
-    """Shingles of a set of n among which any set similar enough has one too."""
-    return n - -(-percent * n // 100) + 1
-
-
-def first_tenths(percent: int) -> int:
-    """Tenths of all shingles in the class that every order starts with: well over twice the prefix."""
-    return min(10, max(1, round(0.27 * (100 - percent))))
-
-
-def _tokens(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of the first class, and the next ones by hash where those are fewer than the prefix."""
-    mine = (hashes >> np.uint64(33)) % np.uint64(10) < first_tenths(percent)
-    own = hashes[mine]
-    lack = prefix_length(len(hashes), percent) - len(own)
-    return np.concatenate((own, hashes[~mine][:lack])) if lack > 0 else own
+def sampled_share(percent: int) -> float:
+    """Share of all shingles in the class counted first: well over the share that rules out any partner."""
+    return min(1.0, (100 - percent) / 60)
 
 
 def _sketcher(shingle: int, percent: int):
+    below = np.uint64(int(sampled_share(percent) * (1 << 32)))
+
     @arrow_udf(_KIND)
     def sketch(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, shingle)
         sums = [[int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (s, mix(s))] for s in sets]
-        tokens = [_tokens(s, percent).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+        sample = [s[(s & np.uint64(0xFFFFFFFF)) < below].view(np.int64) for s in sets]
         columns = [[len(s) for s in sets], [a for a, _ in sums], [b for _, b in sums]]
         return pa.StructArray.from_arrays(
-            [*(pa.array(c, pa.int64()) for c in columns), _lists(tokens, pa.int64())], ["n", "low", "high", "tokens"]
+            [*(pa.array(c, pa.int64()) for c in columns), _lists(sample, pa.int64())], ["n", "low", "high", "sample"]
         )
 
     return sketch
@@ -93,29 +85,37 @@ def _set_reader(shingle: int):
     return shingle_set
 
 
-def _prefixes(sketches: DataFrame, percent: int, orders: int) -> DataFrame:
+def _prefix(percent: int) -> Column:
+    """Shingles of a set of n among which any set similar enough has one too."""
+    return F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+
+
+def _may_have_partner(sets: DataFrame, tokens: str, percent: int) -> DataFrame:
+    """Ids of the sets of which too few `tokens` are theirs alone to rule out a partner."""
+    holders = sets.select("id", F.explode(tokens).alias("token")).groupBy("token")
+    single = holders.agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
+    alone = single.groupBy("id").agg(F.count("*").alias("alone"))
+    few = F.coalesce("alone", F.lit(0)) < _prefix(percent)
+    return sets.select("id", "n").join(alone, "id", "left").where(few).select("id").distinct()
+
+
+def _prefixes(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     """Per document, the prefix tokens of each order that another document holds too: (id, n, ahead, prefix_0, ...).
 
     Tokens of one document alone come first; `ahead` counts them.  Where they fill the prefix, the
     document can have no partner and is left out.
     """
-    tokens = sketches.select("id", F.explode("tokens").alias("token"))
+    tokens = sets.select("id", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    later = F.pmod(F.shiftrightunsigned("token", 33), F.lit(10)) >= first_tenths(percent)
-    held = F.collect_list(F.struct(later.alias("later"), "holders", "token")).alias("held")
-    found = tokens.join(shared, "token").groupBy("id").agg(held)
-    found = found.join(sketches.select("id", "n", F.size("tokens").alias("sent")), "id")
-    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    alone = F.col("sent") - F.size("held")
-    found = found.withColumn("take", (length - alone).cast("int")).where("take > 0")
-    # A set that had to fill up its prefix by hash has no exact places, and 0 is safe.
-    ahead = F.when(F.col("sent") > length, alone).otherwise(0)
+    found = tokens.join(shared, "token").groupBy("id").agg(F.collect_list(F.struct("holders", "token")).alias("held"))
+    found = found.join(sets.select("id", "n"), "id").withColumn("ahead", F.greatest(F.col("n") - F.size("held"), F.lit(0)))
+    found = found.withColumn("take", (_prefix(percent) - F.col("ahead")).cast("int")).where("take > 0")
 
     def front(k: int) -> Column:
-        rank = lambda x: F.struct(x["later"], x["holders"], F.xxhash64(x["token"], F.lit(k)), x["token"].alias("token"))
+        rank = lambda x: F.struct(x["holders"], F.xxhash64(x["token"], F.lit(k)), x["token"].alias("token"))
         return F.slice(F.array_sort(F.transform("held", rank)), F.lit(1), F.col("take"))["token"]
 
-    return found.select("id", "n", ahead.alias("ahead"), *[front(k).alias(f"prefix_{k}") for k in range(orders)])
+    return found.select("id", "n", "ahead", *[front(k).alias(f"prefix_{k}") for k in range(orders)])
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
@@ -139,44 +139,23 @@ def _meeting(pairs: DataFrame, fronts: DataFrame, percent: int, orders: int) ->
     return both.select("a", "b")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, percent: int, shingle: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = small_side(pairs)
-
-    def sets(side: str) -> DataFrame:
-        wanted = documents.join(pairs, documents["id"] == pairs[side], "left_semi")
-        return wanted.select(F.col("id").alias(side), _set_reader(shingle)("text").alias(f"set_{side}"))
-
-    both = sets("a").join(pairs, "a").join(sets("b"), "b")
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("tokens").alias(f"set_{name}"))
+    both = small_side(pairs).join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
-def group_similar(
-    documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS, orders: int = ORDERS
-) -> DataFrame:
-    """One row per document: doc_id, n_shingles, and component_id, the smallest doc_id that links reach.
-
-    Two documents link when their sets of `shingle`-word shingles (ASCII
-    letters in lower case) have a Jaccard similarity of `percent` % or more.  A
-    text of fewer words is one shingle; a null or wordless text has none, links
-    with nothing and is its own component.  Repeated rows give repeated rows.
-    """
-    documents = documents.select(F.col("doc_id").alias("id"), "text")
-    sketches = documents.select("id", _sketcher(shingle, percent)("text").alias("s")).select("id", "s.*")
-    with stored(sketches, "sketches") as kept:
-        equal = ["n", "low", "high"]
-        firsts = kept.where("n > 0").groupBy(*equal).agg(F.min("id").alias("first"))
-        members = checkpointed(kept.select("id", *equal).join(firsts, equal, "left").select("id", "n", "first"))
-        copies = small_side(members.where("id <> first").select("id"))
-        fronts = checkpointed(_prefixes(kept.where("n > 0").join(copies, "id", "left_anti"), percent, orders))
+def _similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
+    """Connected components (node, component) of the sets, given as id, n and tokens."""
+    fronts = checkpointed(_prefixes(sets, percent, orders))
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        return checkpointed(_verified(_meeting(pairs, fronts, percent, orders), documents, percent, shingle))
+        return checkpointed(_verified(_meeting(pairs, fronts, percent, orders), sets, percent))
 
-    place = F.when(F.col("ahead") > 0, F.col("ahead") + F.col("pos")).otherwise(0)
     holders = fronts.select("id", "n", "ahead", F.posexplode("prefix_0").alias("pos", "token"))
-    holders = holders.select("token", F.struct("id", "n", place.alias("place")).alias("x"))
+    holders = holders.select("token", F.struct("id", "n", (F.col("ahead") + F.col("pos")).alias("place")).alias("x"))
     pivots = holders.groupBy("token").agg(F.min("x").alias("pivot"))
     starred = holders.join(pivots, "token").where((F.col("x.id") > F.col("pivot.id")) & _can_link("x", "pivot", percent))
     links = links_among(starred.select(F.col("x.id").alias("a"), F.col("pivot.id").alias("b")))
@@ -194,8 +173,32 @@ def group_similar(
         F.expr("group <> other_group AND (group = main OR x.id < y.id)") & _can_link("x", "y", percent)
     )
     more = links_among(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more))
+    return components if more.isEmpty() else connected_components(links.unionByName(more))
+
+
+def group_similar(
+    documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS, orders: int = ORDERS
+) -> DataFrame:
+    """One row per document: doc_id, n_shingles, and component_id, the smallest doc_id that links reach.
+
+    Two documents link when their sets of `shingle`-word shingles (ASCII
+    letters in lower case) have a Jaccard similarity of `percent` % or more.  A
+    text of fewer words is one shingle; a null or wordless text has none, links
+    with nothing and is its own component.  Repeated rows give repeated rows.
+    """
+    documents = documents.select(F.col("doc_id").alias("id"), "text")
+    sketches = documents.select("id", _sketcher(shingle, percent)("text").alias("s")).select("id", "s.*")
+    with stored(sketches, "sketches") as kept:
+        equal = ["n", "low", "high"]
+        firsts = kept.where("n > 0").groupBy(*equal).agg(F.min("id").alias("first"))
+        members = checkpointed(kept.select("id", *equal).join(firsts, equal, "left").select("id", "n", "first"))
+        copies = small_side(members.where("id <> first").select("id"))
+        several = kept.where("n > 0").join(copies, "id", "left_anti")
+        wanted = small_side(_may_have_partner(several, "sample", percent))
+    sets = documents.join(wanted, "id", "left_semi").select("id", _set_reader(shingle)("text").alias("tokens"))
+    with stored(sets.select("id", F.size("tokens").cast("bigint").alias("n"), "tokens"), "sets") as kept:
+        wanted = small_side(_may_have_partner(kept, "tokens", percent))
+        components = _similar_sets(kept.join(wanted, "id", "left_semi"), percent, orders)
     return members.join(components, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id")
     )
