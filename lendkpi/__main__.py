@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,8 @@ def main(argv=None) -> None:
     g.add_argument("out")
     g.add_argument("--quarantine", default=None)
     a = ap.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("lendkpi").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName("lendkpi").getOrCreate()
     if a.cmd == "query":

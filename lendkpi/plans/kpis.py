@@ -12,7 +12,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lendkpi.operators import portfolio, profitability, repayments
@@ -111,18 +110,6 @@ def kpi_results(
 LOAN_SCANS = ("collection_efficiency",)
 
 
-def evaluate(df: DataFrame) -> int:
-    """Compute every column of every row and return the row count.
-
-    A bare count() lets the optimizer skip columns, so an error in a column
-    would go unnoticed; hashing all columns in the same aggregate forces them.
-    """
-    if not df.columns:
-        return df.count()
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*df.columns)).alias("h")).collect()[0]
-    return r["n"]
-
-
 BATCH_SCHEMA = StructType(
     [
         StructField("kpi", StringType(), False),
@@ -140,10 +127,10 @@ def kpi_batch(
     register: bool = True,
     builders: dict[str, Callable[[], DataFrame]] | None = None,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Evaluate each KPI, materialising its rows once, and report row counts.
+    """Compute each KPI once, store its rows, and report row counts.
 
     Returns (summary, results): summary has one row per KPI with row_count
-    and status 'ok' or 'failed'; results maps each KPI name to its rows, also
+    and status 'ok' or 'failed'; results maps each KPI name to its stored rows, also
     registered as a temporary view under that name.  Spark is lazy, so the
     error handler wraps the action that evaluates the KPI.  A month and
     geography book is checkpointed first, so the month-level loan KPIs and
@@ -163,8 +150,8 @@ def kpi_batch(
     status_rows, results = [], {}
     for name, build in builders.items():
         try:
-            df = build()
-            n = evaluate(df)
+            df = checkpointed(build())
+            n = df.count()
             status_rows.append((name, n, "ok"))
         except Exception as exc:
             if on_error == "raise":

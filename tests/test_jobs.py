@@ -116,6 +116,8 @@ def test_batch_isolates_a_failing_kpi_when_tolerant(spark):
     status = {r.kpi: (r.row_count, r.status) for r in summary.collect()}
     assert status["nim"] == (0, "failed")
     assert status["aum_trend"] == (2, "ok")
+    stored = results["aum_trend"]._jdf.queryExecution().optimizedPlan().toString()
+    assert stored.startswith("LogicalRDD"), "the delivered rows are computed again on each read"
     with pytest.raises(Exception):
         kpis.kpi_batch(spark, t, builders=builders)
 
