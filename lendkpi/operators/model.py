@@ -39,7 +39,7 @@ def model_frame(loans: DataFrame) -> DataFrame:
 
 
 def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
     )
@@ -48,7 +48,7 @@ def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC], outputCol="features"
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*idx, enc, imp, vec, lr])
+    return Pipeline(stages=[idx, enc, imp, vec, lr])
 
 
 def fit_propensity(frame: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
@@ -59,8 +59,11 @@ def fit_propensity(frame: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     """
     u = F.xxhash64(*LOAN_KEY, F.lit(seed)).bitwiseAND(0x7FFFFFFF) / float(2**31)
     tagged = frame.withColumn("split", F.when(u < test_fraction, "test").otherwise("train"))
-    model = propensity_pipeline().fit(tagged.where(F.col("split") == "train"))
-    return model, tagged
+    train = tagged.where(F.col("split") == "train").persist()
+    try:
+        return propensity_pipeline().fit(train), tagged
+    finally:
+        train.unpersist()
 
 
 def score(model: PipelineModel, tagged: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Batch jobs that write tables: ingest, build, merge and export.
 
-Every job writes with Spark's replace semantics (a rerun replaces the
-output, never appends) and returns the written table read back, so callers
-see exactly what landed.  Tables are Parquet partitioned by year and month;
+The build and ingest jobs replace their output and return the written table
+read back, so callers see exactly what landed; the merge only adds files.  Tables are Parquet partitioned by year and month;
 each task sorts its rows by partition before writing, which keeps the number
 of open files per task at one without an extra shuffle.
 """
@@ -17,7 +16,6 @@ from lendkpi import schemas
 from lendkpi.operators import profitability, repayments, timeseries
 from lendkpi.operators.validation import LOAN_RULES, broken_rules
 from lendkpi.operators.versions import LOAN_KEY, current_loans, distinct_rows
-from lendkpi.session import checkpointed
 from lendkpi.sources import csv_files
 from lendkpi.sources.feed import scan_feed_lines
 from lendkpi.sources.tables import path_exists
@@ -26,18 +24,18 @@ PARTITIONS = ("year", "month")
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_partitioned(df: DataFrame, path: str, *, dynamic: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, *, dynamic: bool = False, mode: str = "overwrite") -> None:
     """Write df as Parquet partitioned by year and month.
 
     With `dynamic`, only the partitions present in df are replaced; otherwise
-    the whole table at `path` is replaced.  Rows are gathered by month first,
+    the whole table at `path` is replaced, unless `mode` says otherwise.  Rows are gathered by month first,
     in parts of Spark's advisory size, so the number of files follows the data
     and not the number of tasks.
     """
     w = (
         df.hint("rebalance", *[F.col(c) for c in PARTITIONS])
         .sortWithinPartitions(*PARTITIONS)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*PARTITIONS)
     )
@@ -98,12 +96,15 @@ def ingest_collections(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Drop exact repeats, set aside rows for unknown loan-months, write the rest."""
-    rows = distinct_rows(collections)
-    keys = loans.select(*LOAN_KEY).distinct()
-    known = rows.join(keys, list(LOAN_KEY), "left_semi")
-    write_partitioned(known, out_path)
-    if quarantine_path:
-        rows.join(keys, list(LOAN_KEY), "left_anti").write.mode("overwrite").parquet(quarantine_path)
+    keys = loans.select(*LOAN_KEY).distinct().withColumn("_known", F.lit(True))
+    rows = distinct_rows(collections).join(keys, list(LOAN_KEY), "left").persist()
+    try:
+        write_partitioned(rows.where("_known").select(*collections.columns), out_path)
+        if quarantine_path:
+            unknown = rows.where("_known IS NULL").select(*collections.columns)
+            unknown.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        rows.unpersist()
     return read_partitioned(spark, out_path, schemas.COLLECTIONS)
 
 
@@ -162,29 +163,26 @@ def fill_risk_series(
 # --- loan table merge and export -----------------------------------------
 
 
-def upsert_latest(spark: SparkSession, target_path: str, batch: DataFrame, *, exists: bool | None = None) -> list:
+def upsert_latest(target_path: str, batch: DataFrame) -> None:
     """Merge a batch of loan deliveries into a keyed table where the latest extract wins.
 
-    Only the (year, month) partitions the batch touches are read and
-    rewritten.  Their merged content is checkpointed to the session's
-    checkpoint folder before the partitions are replaced, so the write never
-    reads the files it overwrites.  An older row arriving late never
-    replaces a newer one, and applying the same batch twice changes nothing.
-    Returns the touched (year, month) pairs.
+    The batch's rows are added to the table's files and nothing is replaced, so
+    the cost follows the batch, and a run that stops half-way loses nothing:
+    applying the batch again repeats rows at worst.  `read_latest` settles which
+    row of a key counts, whatever the order of arrival.
     """
-    touched = [(r["year"], r["month"]) for r in batch.select(*PARTITIONS).distinct().collect()]
-    if not touched:
-        return []
-    if exists is None:
-        exists = table_exists(spark, target_path)
-    rows = batch.select(*schemas.LOAN_PORTFOLIO.fieldNames())
-    if exists:
-        month_filter = (F.col("year") * 12 + F.col("month")).isin(*[y * 12 + m for y, m in touched])
-        old = read_partitioned(spark, target_path, schemas.LOAN_PORTFOLIO).where(month_filter)
-        rows = old.unionByName(rows)
-    merged = checkpointed(current_loans(rows))
-    write_partitioned(merged, target_path, dynamic=True)
-    return touched
+    rows = current_loans(batch.select(*schemas.LOAN_PORTFOLIO.fieldNames()))
+    write_partitioned(rows, target_path, mode="append")
+
+
+def read_latest(spark: SparkSession, target_path: str) -> DataFrame:
+    """The table that `upsert_latest` keeps: one row per loan key, the latest extract."""
+    return current_loans(read_partitioned(spark, target_path, schemas.LOAN_PORTFOLIO))
+
+
+def compact_latest(spark: SparkSession, target_path: str, new_path: str) -> None:
+    """Write the latest rows of a merged table to a new folder, which can take the table's place from then on."""
+    write_partitioned(read_latest(spark, target_path), new_path, mode="errorifexists")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

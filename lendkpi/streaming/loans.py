@@ -5,9 +5,9 @@ Streaming.  Each micro-batch is applied by `foreachBatch` with work that is
 idempotent, so a batch replayed after a failure or restart leaves the same
 result; the streaming checkpoint records which files were consumed.
 
-- `start_portfolio_refresh`: keeps a state table of current loan versions
-  (latest `extracted_at` per loan key) and a monthly portfolio table; each
-  batch rewrites only the months it touches.
+- `start_portfolio_refresh`: keeps a state table of loan versions, to which
+  batches only add, and a monthly portfolio table of which each batch
+  rewrites the months it touches.
 - `start_loan_dedupe`: appends each distinct delivered row to a sink table
   exactly once, comparing a batch only with the sink months it touches.
 """
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendkpi import schemas
 from lendkpi.functions.exprs import as_double, period, r2, to_crores
 from lendkpi.operators.portfolio import monthly_book
-from lendkpi.plans.jobs import table_exists, read_partitioned, upsert_latest, write_partitioned
+from lendkpi.plans.jobs import read_latest, read_partitioned, table_exists, upsert_latest, write_partitioned
 
 ROW_KEY = ("loan_id", "year", "month", "extracted_at")
 
@@ -58,13 +58,16 @@ MONTHLY_SCHEMA = "year int, month int, live_rows bigint, aum_crores decimal(20,2
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, state_path: str, monthly_path: str) -> list:
-    """Apply one batch: merge into the state table, then recompute the touched months."""
-    touched = upsert_latest(spark, state_path, batch)
+    """Apply one batch: add it to the state table, then recompute the months it touches.
+
+    A batch applied again after a stop, at whatever point, gives the same tables:
+    the state only gains repeats, and the months are recomputed from all of it.
+    """
+    upsert_latest(state_path, batch)
+    touched = [(r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect()]
     if touched:
         keys = [y * 12 + m for y, m in touched]
-        state = read_partitioned(spark, state_path, schemas.LOAN_PORTFOLIO).where(
-            (F.col("year") * 12 + F.col("month")).isin(*keys)
-        )
+        state = read_latest(spark, state_path).where((F.col("year") * 12 + F.col("month")).isin(*keys))
         write_partitioned(monthly_figures(state), monthly_path, dynamic=True)
     return touched
 

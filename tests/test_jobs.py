@@ -56,11 +56,14 @@ def test_upsert_keeps_latest_and_is_idempotent(spark):
     new = spark.createDataFrame([row("NPA", "700.00", t1)], schemas.LOAN_PORTFOLIO)
     old = spark.createDataFrame([row("Active", "800.00", t0)], schemas.LOAN_PORTFOLIO)
     target = _tmp() + "/loans"
-    jobs.upsert_latest(spark, target, new)
-    jobs.upsert_latest(spark, target, old)
-    jobs.upsert_latest(spark, target, new)
-    got = jobs.read_partitioned(spark, target, schemas.LOAN_PORTFOLIO).collect()
-    assert len(got) == 1 and got[0].status == "NPA" and got[0].extracted_at == t1
+    jobs.upsert_latest(target, new)
+    jobs.upsert_latest(target, old)
+    jobs.upsert_latest(target, new)
+    jobs.compact_latest(spark, target, f"{target}-compacted")
+    stored = jobs.read_partitioned(spark, f"{target}-compacted", schemas.LOAN_PORTFOLIO)
+    for table in (jobs.read_latest(spark, target), stored):
+        got = table.collect()
+        assert len(got) == 1 and got[0].status == "NPA" and got[0].extracted_at == t1
 
 
 def test_report_document_matches_kpi_results(spark, data_dir):

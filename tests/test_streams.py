@@ -4,6 +4,9 @@ import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from lendkpi import schemas
 from lendkpi.streaming import collections as coll_stream
 from lendkpi.streaming import loans as loan_stream
@@ -60,6 +63,31 @@ def test_portfolio_refresh_ignores_older_versions_arriving_late(spark):
     assert aum == [(2024, 1, 0.5, "2024-01")]
 
 
+def test_portfolio_refresh_recovers_from_a_stop_within_a_batch(spark, monkeypatch):
+    t0, t1 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
+    first = [_loan(1, 1, "Active", "80.00", t0), _loan(2, 1, "Active", "30.00", t0)]
+    d = _dir()
+
+    def refresh():
+        _run(loan_stream.start_portfolio_refresh(spark, f"{d}/in", f"{d}/state", f"{d}/monthly", f"{d}/c"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped between the two tables")
+
+    spark.createDataFrame(first, schemas.LOAN_PORTFOLIO).coalesce(1).write.parquet(f"{d}/in")
+    refresh()
+    correction = spark.createDataFrame([_loan(1, 1, "NPA", "50.00", t1)], schemas.LOAN_PORTFOLIO)
+    correction.coalesce(1).write.mode("append").parquet(f"{d}/in")
+    with monkeypatch.context() as m:
+        m.setattr(loan_stream, "write_partitioned", stop)
+        with pytest.raises(StreamingQueryException):
+            refresh()
+    refresh()
+    assert [tuple(r) for r in loan_stream.read_monthly_portfolio(spark, f"{d}/monthly").collect()] == [(2024, 1, 2, 0.8, 2.0)]
+    latest = loan_stream.read_latest(spark, f"{d}/state").collect()
+    assert sorted((r.loan_id, r.status) for r in latest) == [(1, "NPA"), (2, "Active")]
+
+
 def test_loan_dedupe_appends_each_row_once_across_replays(spark):
     t0, t1 = dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
     a = [_loan(1, 1, "NPA", "50.00", t1), _loan(1, 1, "NPA", "50.00", t1), _loan(2, 1, "Active", "30.00", t0)]
