@@ -71,7 +71,8 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
         .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), F.min_by("place", F.struct("doc_id", "place")).alias("first_place"))
         .where("n > 1")
     )
-    again = units.join(first.drop("n"), "digest").where("doc_id <> first_doc OR place <> first_place")
+    # Stored first, so that the join can split a unit that very many documents hold.
+    again = units.join(small_side(first.drop("n")), "digest").where("doc_id <> first_doc OR place <> first_place")
     # Neighbouring places minus their rank are equal, which names each unbroken run.
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
     runs = again.withColumn("run", run).groupBy("doc_id", "run").agg(
