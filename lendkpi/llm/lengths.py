@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendkpi.session import checkpointed
+
 #: Lengths per block: running sums are taken within blocks, and once over the blocks.
 BLOCK = 4096
 
@@ -30,7 +32,8 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     stay whole, so that a quantile is the first limit whose share reaches it.
     An empty histogram gives no rows.
     """
-    sizes = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).withColumn(
+    # Read twice below; stored, or all documents would be encoded twice.
+    sizes = checkpointed(histogram).withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).withColumn(
         "tokens", F.col("n_tokens") * F.col("n_documents")
     )
     blocks = sizes.groupBy("block").agg(F.sum("n_documents").alias("d"), F.sum("tokens").alias("t"))
