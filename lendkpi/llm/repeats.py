@@ -1,86 +1,169 @@
-"""Removing passages that earlier documents, or earlier lines, already hold.
-
-Lines are the units.  A line is cut further after each sentence and after
-words that their hash picks, so that a passage pasted into the middle of a
-line still shares whole units with its source.  Units are hashed in lower case
-with white space ignored, and grouped over the whole corpus; the occurrence
-with the smallest doc_id and position stays.  Later ones go where they form a
-passage of enough words, so that a common phrase does no harm.
+"""Removing passages that earlier documents, or earlier parts of the same text, already hold.
+
+A passage is any run of enough words, wherever in a line it starts or ends.
+Words are compared in lower case with white space ignored.  The occurrence
+with the smallest doc_id and position stays, and of each later one every word
+goes, from the first shared word to the last.
+
+Comparing the run that starts at every word of the corpus would take one row
+per word.  So each text is first thinned to marks: short runs of words picked
+by their hashes so that every passage holds one, at the same place in all its
+occurrences.  Full runs are compared only around marks that occur again.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lendkpi.llm.secret_scan import masked
-from lendkpi.llm.tables import small_side
-from lendkpi.llm.words import chunks, mix, running_hashes, split_words
+from lendkpi.llm.tables import small_side, stored
+from lendkpi.llm.words import Words, chunks, running_hashes, shingle_hashes, split_words
 
 MIN_WORDS = 25
-#: One word in so many ends a unit, whatever the punctuation.
-CUT = 16
-
-_FIELDS = [("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]
-
-
-def _units(texts: pa.Array) -> pa.Array:
-    w = split_words(texts)
-    if not len(w.start):
-        return pa.array([[]] * len(texts), pa.list_(pa.struct(_FIELDS)))
-    newlines = np.concatenate(([0], np.cumsum(w.data == 10)))
-    last = np.isin(w.data[w.end - 1], list(b".!?")) | (mix(w.hash) % np.uint64(CUT) == 0)
-    last[:-1] |= newlines[w.start[1:]] > newlines[w.end[:-1]]
-    last[w.first[1:][w.count() > 0] - 1] = True
-    end = np.flatnonzero(last) + 1
-    start = np.concatenate(([0], end[:-1]))
-    character = np.concatenate(([0], np.cumsum((w.data & 0xC0) != 0x80)))
-    document = np.searchsorted(w.first, start, side="right") - 1
-    base = character[w.offsets[document]]
-    columns = [
-        running_hashes(w.hash, start, end).view(np.int64),
-        (character[w.start[start]] - base).astype(np.int32),
-        (character[w.end[end - 1]] - base).astype(np.int32),
-        (end - start).astype(np.int32),
-    ]
-    units = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=[pa.field(*f) for f in _FIELDS])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(start, w.first).astype(np.int32)), units)
-
-
-@arrow_udf(
-    ArrayType(
-        StructType(
-            [StructField("digest", LongType()), *[StructField(name, IntegerType()) for name in ("start", "end", "words")]]
-        )
-    )
-)
-def text_units(texts: pa.Array) -> pa.Array:
-    """The units of each text in order, with their place in characters; none for a null text."""
-    return pa.concat_arrays([_units(part) for part in chunks(texts)])
+MARK_WORDS = 8
+
+_LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _extreme(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of each value and the n - 1 after it."""
+    out, reach = values.copy(), 1
+    while reach < n:
+        step = min(reach, n - reach)
+        out[:-step] = pick(out[:-step], out[step:])
+        reach += step
+    return out
+
+
+def _runs(w: Words, n: int) -> np.ndarray:
+    """Whether n words of one text start at each word."""
+    return np.arange(len(w.hash)) + n <= np.repeat(w.first[1:], w.count())
+
+
+def _lists(w: Words, at: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Array:
+    """Per text, the rows whose words `at` (in order) are its own."""
+    rows = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, w.first).astype(np.int32)), rows)
+
+
+def _places(w: Words, at: np.ndarray) -> np.ndarray:
+    """Places of words within their own texts."""
+    return (at - np.repeat(w.first[:-1], w.count())[at]).astype(np.int32)
+
+
+def _marks(w: Words, min_words: int) -> pa.Array:
+    n = min(MARK_WORDS, min_words)
+    whole = _runs(w, n)
+    value = np.full(len(w.hash), _LAST)
+    found = shingle_hashes(w.hash, n)
+    value[: len(found)] = found
+    value[~whole] = _LAST
+    # The least value of any stretch of marks as long as a passage is picked.
+    least = _extreme(value, min_words - n + 1, np.minimum)
+    picked = _extreme(least[::-1], min_words - n + 1, np.maximum)[::-1] == value
+    at = np.flatnonzero(picked & whole)
+    return _lists(w, at, {"digest": value[at].view(np.int64), "place": _places(w, at)})
+
+
+def _passages(w: Words, marks: pa.Array, min_words: int) -> pa.Array:
+    n = min(MARK_WORDS, min_words)
+    at = marks.flatten().to_numpy(zero_copy_only=False) + np.repeat(w.first[:-1], marks.value_lengths().to_numpy())
+    near = np.zeros(len(w.hash) + 1, dtype=np.int64)
+    np.add.at(near, np.maximum(at + n - min_words, 0), 1)
+    np.add.at(near, at + 1, -1)
+    start = np.flatnonzero((np.cumsum(near)[:-1] > 0) & _runs(w, min_words))
+    digest = running_hashes(w.hash, start, start + min_words)
+    place, text = _places(w, start), np.searchsorted(w.first, start, side="right")
+    order = np.lexsort((start, digest, text))
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = (digest[order][1:] != digest[order][:-1]) | (text[order][1:] != text[order][:-1])
+    first = np.empty_like(place)
+    first[order] = place[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    return _lists(w, start, {"digest": digest.view(np.int64), "place": place, "first": first})
+
+
+def _mark_reader(min_words: int):
+    @arrow_udf("array<struct<digest: bigint, place: int>>")
+    def marks(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_marks(split_words(part), min_words) for part in chunks(texts)])
+
+    return marks
+
+
+def _passage_reader(min_words: int):
+    @arrow_udf("array<struct<digest: bigint, place: int, first: int>>")
+    def passages(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        out, done = [], 0
+        for part in chunks(texts):
+            out.append(_passages(split_words(part), marks.slice(done, len(part)), min_words))
+            done += len(part)
+        return pa.concat_arrays(out)
+
+    return passages
+
+
+_RANGES = ArrayType(StructType([StructField(name, IntegerType()) for name in ("start", "end")]))
+_REMOVED = ArrayType(StructType([*_RANGES.elementType.fields, StructField("words", LongType())]))
+
+
+@arrow_udf(_RANGES)
+def _united(ranges: pa.Array) -> pa.Array:
+    """Each list of word ranges in order, with overlapping and touching ones made one."""
+    out = []
+    for found in ranges:
+        rows = found.values
+        start, end = (rows.field(k).to_numpy() for k in (0, 1))
+        order = np.argsort(start, kind="stable")
+        start, end = start[order], np.maximum.accumulate(end[order])
+        cut = np.flatnonzero(start[1:] > end[:-1])
+        first, last = start[np.concatenate(([0], cut + 1))], end[np.concatenate((cut, [len(end) - 1]))]
+        out.append([{"start": a, "end": b} for a, b in zip(first.tolist(), last.tolist(), strict=True)])
+    return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+
+@arrow_udf(_REMOVED)
+def _in_characters(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """Word ranges of each text as the characters from the first word's start to the last one's end."""
+    out, done = [], 0
+    for part in chunks(texts):
+        w, found = split_words(part), ranges.slice(done, len(part))
+        done += len(part)
+        counts = found.value_lengths().fill_null(0).to_numpy()
+        text = np.repeat(np.arange(len(part)), counts)
+        start, end = (found.flatten().field(k).to_numpy() for k in (0, 1))
+        character = np.concatenate(([0], np.cumsum((w.data & 0xC0) != 0x80)))
+        base = character[w.offsets[text]]
+        columns = [
+            (character[w.start[w.first[text] + start]] - base).astype(np.int32),
+            (character[w.end[w.first[text] + end - 1]] - base).astype(np.int32),
+            (end - start).astype(np.int64),
+        ]
+        rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["start", "end", "words"])
+        out.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), rows))
+    return pa.concat_arrays(out)
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages to remove, as (doc_id, passages): per document an array of start, end and words, in order."""
-    units = documents.select("doc_id", F.posexplode(text_units("text")).alias("place", "u")).select("doc_id", "place", "u.*")
-    first = (
-        units.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n"), F.min_by("place", F.struct("doc_id", "place")).alias("first_place"))
-        .where("n > 1")
-    )
-    # Stored first, so that the join can split a unit that very many documents hold.
-    again = units.join(small_side(first.drop("n")), "digest").where("doc_id <> first_doc OR place <> first_place")
-    # Neighbouring places minus their rank are equal, which names each unbroken run.
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    runs = again.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")
-    )
-    return runs.where(F.col("words") >= min_words).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("passages")
-    )
+    """Passages to remove, as (doc_id, passages): per document an array of the first word and the word after the last."""
+    marks = documents.select("doc_id", F.explode(_mark_reader(min_words)("text")).alias("m")).select("doc_id", "m.*")
+    again = marks.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    held = marks.join(small_side(again), "digest", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("marks"))
+    near = documents.select("doc_id", "text").join(small_side(held), "doc_id")
+    runs = near.select("doc_id", F.explode(_passage_reader(min_words)("text", "marks")).alias("p")).select("doc_id", "p.*")
+    with stored(runs, "passages") as kept:
+        # The first place within each text is known, so that the earliest document is all there is to find.
+        known = kept.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
+        # Stored first, so that the join can split a passage that very many documents hold.
+        later = kept.join(small_side(known.drop("n")), "digest").where("doc_id <> first_doc OR place <> first")
+        # Where a text repeats itself without a break, the words of the first occurrence stay.
+        start = F.when(F.col("doc_id") == F.col("first_doc"), F.greatest("place", F.col("first") + min_words)).otherwise(F.col("place"))
+        ranges = later.select("doc_id", F.struct(start.alias("start"), (F.col("place") + min_words).alias("end")).alias("r"))
+        return small_side(ranges.groupBy("doc_id").agg(F.collect_list("r").alias("r")).select("doc_id", _united("r").alias("passages")))
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -89,8 +172,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     A column named removed is replaced.  Documents without repeats, and null
     texts, stay as they are with an empty array.
     """
-    found = small_side(repeated_passages(documents, min_words).withColumnRenamed("passages", "removed"))
-    kind = "array<struct<start: int, end: int, words: bigint>>"
+    found = repeated_passages(documents, min_words).withColumnRenamed("passages", "removed")
     out = documents.drop("removed").join(found, "doc_id", "left")
-    out = out.withColumn("removed", F.coalesce("removed", F.array().cast(kind)))
+    out = out.withColumn("removed", _in_characters("text", F.coalesce("removed", F.array().cast(_RANGES))))
     return out.withColumn("text", masked(F.col("text"), F.col("removed"), ""))
