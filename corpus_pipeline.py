@@ -21,8 +21,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return similarity.keep_one_of_each(docs)
+    """One document of each group that shares 80 % of its five-word shingles, so that partly rewritten copies go too."""
+    return similarity.keep_one_of_each(docs, percent=80, shingle=5)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -204,7 +204,7 @@ def group_similar(
     )
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of similar ones: the one with the smallest doc_id, with its columns unchanged."""
-    dropped = group_similar(documents).where("component_id <> doc_id").select("doc_id")
+    dropped = group_similar(documents, percent, shingle).where("component_id <> doc_id").select("doc_id")
     return documents.join(small_side(dropped), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
