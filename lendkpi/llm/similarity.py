@@ -176,6 +176,12 @@ def _similar_sets(sets: DataFrame, percent: int, orders: int) -> DataFrame:
     return components if more.isEmpty() else connected_components(links.unionByName(more))
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of `key` that several rows have; None if there are none."""
+    found = small_side(rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key))
+    return None if found.isEmpty() else found
+
+
 def group_similar(
     documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS, orders: int = ORDERS
 ) -> DataFrame:
@@ -184,7 +190,8 @@ def group_similar(
     Two documents link when their sets of `shingle`-word shingles (ASCII
     letters in lower case) have a Jaccard similarity of `percent` % or more.  A
     text of fewer words is one shingle; a null or wordless text has none, links
-    with nothing and is its own component.  Repeated rows give repeated rows.
+    with nothing and is its own component.  Rows with the same doc_id and text
+    count once for the links, and each gets its row in the result.
     """
     documents = documents.select(F.col("doc_id").alias("id"), "text")
     sketches = documents.select("id", _sketcher(shingle, percent)("text").alias("s")).select("id", "s.*")
@@ -195,7 +202,10 @@ def group_similar(
         copies = small_side(members.where("id <> first").select("id"))
         several = kept.where("n > 0").join(copies, "id", "left_anti")
         wanted = small_side(_may_have_partner(several, "sample", percent))
-    sets = documents.join(wanted, "id", "left_semi").select("id", _set_reader(shingle)("text").alias("tokens"))
+    texts = documents.join(wanted, "id", "left_semi")
+    if _repeated(members, "id") is not None:
+        texts = texts.dropDuplicates(["id"])
+    sets = texts.select("id", _set_reader(shingle)("text").alias("tokens"))
     with stored(sets.select("id", F.size("tokens").cast("bigint").alias("n"), "tokens"), "sets") as kept:
         wanted = small_side(_may_have_partner(kept, "tokens", percent))
         components = _similar_sets(kept.join(wanted, "id", "left_semi"), percent, orders)
@@ -205,6 +215,15 @@ def group_similar(
 
 
 def keep_one_of_each(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group of similar ones: the one with the smallest doc_id, with its columns unchanged."""
-    dropped = group_similar(documents, percent, shingle).where("component_id <> doc_id").select("doc_id")
-    return documents.join(small_side(dropped), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    """One document of each group of similar ones: the one with the smallest doc_id, with its columns unchanged.
+
+    Of several rows with that doc_id, one stays.
+    """
+    groups = checkpointed(group_similar(documents, percent, shingle).select("doc_id", "component_id"))
+    dropped = groups.where("component_id <> doc_id").select("doc_id")
+    kept = documents.join(small_side(dropped), "doc_id", "left_anti")
+    repeated = _repeated(groups.where("component_id = doc_id"), "doc_id")
+    if repeated is not None:
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(*[F.col(f"`{c}`") for c in documents.columns])
