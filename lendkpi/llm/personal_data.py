@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from lendkpi.llm.secret_scan import SPANS
 from lendkpi.llm.tagger import Tagger, codes
@@ -96,19 +96,28 @@ def labelled_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     return _windows(text, starts, codes(text)), _windows(text, starts, tags)
 
 
-@arrow_udf(ArrayType(BinaryType()))
+@arrow_udf(ArrayType(StructType([StructField("label", IntegerType()), StructField("row", BinaryType())])))
 def _training_rows(texts: pa.Array) -> pa.Array:
+    """The windows of each text with their tags, labelled with the greatest tag in them."""
     rows = []
     for text in texts:
         x, y = labelled_windows(text.as_py() or "")
-        rows.append([np.stack(pair).astype(np.uint8).tobytes() for pair in zip(x, y, strict=True)])
-    return pa.array(rows, pa.list_(pa.binary()))
+        rows.append([{"label": int(t.max()), "row": np.stack((c, t)).astype(np.uint8).tobytes()} for c, t in zip(x, y, strict=True)])
+    return pa.array(rows, pa.list_(pa.struct([("label", pa.int32()), ("row", pa.binary())])))
 
 
 def train_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS, steps: int = 250) -> Tagger | None:
-    """A tagger fitted to at most `windows` distinct windows, chosen by hash; None if there are none."""
-    rows = documents.where(F.col("text").rlike("[0-9@]")).select(F.explode(_training_rows("text")).alias("row")).distinct()
-    sample = rows.orderBy(F.xxhash64("row"), "row").limit(windows).collect()
+    """A tagger fitted to at most `windows` distinct windows, chosen by hash; None if there are none.
+
+    Each kind, and the windows without a span, have an equal share, so that rare
+    kinds are learnt too.  What a kind leaves of its share goes to windows
+    without a span first.
+    """
+    rows = documents.where(F.col("text").rlike("[0-9@]")).select(F.inline(_training_rows("text"))).distinct()
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("row"), "row"))
+    ranked = rows.withColumn("rank", rank).where(F.col("rank") <= windows)
+    share = windows // (len(KINDS) + 1)
+    sample = ranked.orderBy(F.col("rank") > share, "label", "rank").limit(windows).select("row").collect()
     if not sample:
         return None
     data = np.frombuffer(b"".join(bytes(r.row) for r in sample), np.uint8).reshape(-1, 2, WINDOW).astype(np.int64)
