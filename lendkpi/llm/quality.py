@@ -104,7 +104,8 @@ def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
     `counted` has _lang, _source and _counts.  Documents that fail the fixed
     rules do not shape the limits.  One pass builds a sketch per group and
     measure; merging those sketches gives the limits of a language, which
-    stand in for groups of fewer than `min_group` documents.
+    stand in for groups of fewer than `min_group` documents.  Those of the whole
+    table stand in for languages with fewer.
     """
     measures = [c.alias(m) for m, c in _measures("_counts").items()]
     sketches = checkpointed(
@@ -114,11 +115,15 @@ def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
         .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in MEASURES])
     )
     limits = F.struct(*[_limit(m, least) for m, least in MEASURES.items()])
-    by_lang = sketches.groupBy("_lang").agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-    by_lang = by_lang.select(F.col("_lang").alias("_of"), limits.alias("_wide"))
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+    languages = checkpointed(sketches.groupBy("_lang").agg(*merged))
+    # Grouped by a constant, as an empty table has no sketch to read limits from.
+    table = languages.groupBy(F.lit(0).alias("_all")).agg(*merged).select(limits.alias("_widest"))
+    by_lang = languages.select(F.col("_lang").alias("_of"), F.when(F.col("n") >= min_group, limits).alias("_wide"))
+    by_lang = by_lang.crossJoin(F.broadcast(table))
     own = sketches.select("_lang", "_source", F.when(F.col("n") >= min_group, limits).alias("_own"))
     return own.join(by_lang, F.col("_lang").eqNullSafe(F.col("_of"))).select(
-        "_lang", "_source", F.coalesce("_own", "_wide").alias("_limits")
+        "_lang", "_source", F.coalesce("_own", "_wide", "_widest").alias("_limits")
     )
 
 
