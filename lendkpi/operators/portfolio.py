@@ -424,3 +424,40 @@ def aum_by_segment_month(loans: DataFrame) -> DataFrame:
         )
         .orderBy(*MONTH, F.col("customer_segment").asc_nulls_last())
     )
+
+
+def gnpa_change_drivers(loans: DataFrame) -> DataFrame:
+    """Each year's change in the gross NPA ratio, split per product and geography.
+
+    The rate effect is what a cell's worse or better loans did at its new
+    share of the book; the mix effect is what its changed share did.  A cell
+    without balance in one of the two years takes the other year's ratio.  Every
+    cell's sums are read once as this year's and once as next year's "before",
+    so no year is joined to another.
+    """
+    cell = ("product_type", "geography")
+    book = _live_months(monthly_book(loans, by=cell, par=(), buckets=()))
+    cells = book.groupBy("year", *cell).agg(F.sum("live_bal").alias("bal"), F.sum("npa_bal").alias("npa"))
+    none = F.lit(None).cast("decimal(38,2)")
+    view = lambda year, bal, npa, bal0, npa0: F.struct(
+        year.alias("year"), bal.alias("bal"), npa.alias("npa"), bal0.alias("bal0"), npa0.alias("npa0")
+    )
+    year, bal, npa = F.col("year"), F.col("bal").cast("decimal(38,2)"), F.col("npa").cast("decimal(38,2)")
+    views = cells.select(*cell, F.inline(F.array(view(year, bal, npa, none, none), view(year + 1, none, none, bal, npa))))
+    sums = ("bal", "npa", "bal0", "npa0")
+    pairs = views.groupBy("year", *cell).agg(*[as_double(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in sums])
+    whole = {f"all_{c}": F.sum(c).over(Window.partitionBy("year")) for c in sums}
+    ratio, ratio0 = F.when(F.col("bal") != 0, F.col("npa") / F.col("bal")), F.when(F.col("bal0") != 0, F.col("npa0") / F.col("bal0"))
+    share, share0 = F.col("bal") / F.col("all_bal"), F.col("bal0") / F.col("all_bal0")
+    r, r0 = F.coalesce(ratio, ratio0), F.coalesce(ratio0, ratio)
+    return (
+        pairs.withColumns(whole)
+        .where("all_bal <> 0 AND all_bal0 <> 0 AND (bal <> 0 OR bal0 <> 0)")
+        .select(
+            "year",
+            *cell,
+            (100 * share * (r - r0)).alias("rate_effect_pp"),
+            (100 * (share - share0) * (r0 - F.col("all_npa0") / F.col("all_bal0"))).alias("mix_effect_pp"),
+        )
+        .orderBy("year", *[F.col(c).asc_nulls_last() for c in cell])
+    )

@@ -292,7 +292,9 @@ def stressed_nim(pnl: DataFrame, risk: DataFrame, book_rates: DataFrame, scenari
     )
     a = F.col("_a")
     funding_cost = a * F.col("_s.bps") / dec(10000) / dec(12)
-    lost_interest = a * F.col("_s.npa_pp") / dec(100) * F.col("avg_rate") / dec(100) / dec(12)
+    lost_interest = F.when(
+        F.col("_s.npa_pp") != 0, a * F.col("_s.npa_pp") / dec(100) * F.col("avg_rate") / dec(100) / dec(12)
+    ).otherwise(dec(0))
     stressed = (F.col("net_interest_income") - funding_cost - lost_interest).cast(DecimalType(30, 6))
     return base.select(
         "year",

@@ -42,22 +42,28 @@ def collections_by_loan_month(collections: DataFrame, *, dedupe: bool = True) ->
     )
 
 
-def _joined(collections: DataFrame, loans: DataFrame, dims: tuple[str, ...]) -> DataFrame:
-    per_key = collections_by_loan_month(collections)
+def _joined(collections: DataFrame, loans: DataFrame, dims: tuple[str, ...], dedupe: bool = True) -> DataFrame:
+    per_key = collections_by_loan_month(collections, dedupe=dedupe)
     cur = current_loans(loans).select(*KEY, *dims)
     return per_key.join(cur, KEY)
 
 
 def collection_cells(
-    collections: DataFrame, loans: DataFrame, dims=("product_type", "geography"), *, ordered: bool = True
+    collections: DataFrame,
+    loans: DataFrame,
+    dims=("product_type", "geography"),
+    *,
+    ordered: bool = True,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Collected over due by loan year and `dims`, joined to current loans on loan and month.
 
-    Unmatched collection rows are dropped and any status counts.  The exact
+    Unmatched collection rows are dropped and any status counts.  Without
+    `dedupe` every row counts, also ones that look alike.  The exact
     distinct loan count is two plain aggregations (per loan, then per cell),
     which avoids the row expansion of a mixed distinct aggregate.
     """
-    joined = _joined(collections, loans, dims)
+    joined = _joined(collections, loans, dims, dedupe)
     per_loan = joined.groupBy("year", *dims, "loan_id").agg(
         F.sum("due").alias("due"), F.sum("collected").alias("collected")
     )
@@ -83,9 +89,11 @@ def collection_cells(
     )
 
 
-def collection_efficiency(collections: DataFrame, loans: DataFrame, *, ordered: bool = True) -> DataFrame:
+def collection_efficiency(
+    collections: DataFrame, loans: DataFrame, *, ordered: bool = True, dedupe: bool = True
+) -> DataFrame:
     """Collected over due by year, product and geography."""
-    return collection_cells(collections, loans, ("product_type", "geography"), ordered=ordered)
+    return collection_cells(collections, loans, ("product_type", "geography"), ordered=ordered, dedupe=dedupe)
 
 
 def collection_efficiency_by_segment(collections: DataFrame, loans: DataFrame) -> DataFrame:

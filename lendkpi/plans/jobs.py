@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendkpi import schemas
+from lendkpi.functions.texts import LISTED, listed_value
 from lendkpi.operators import profitability, repayments, timeseries
 from lendkpi.operators.validation import LOAN_RULES, broken_rules
 from lendkpi.operators.versions import LOAN_KEY, current_loans, distinct_rows
 from lendkpi.sources import csv_files
-from lendkpi.sources.feed import scan_feed_lines
+from lendkpi.sources.feed import accepted_rows, parse_feed_lines, refused_lines
 from lendkpi.sources.tables import path_exists
 
 PARTITIONS = ("year", "month")
@@ -73,15 +74,17 @@ def ingest_loan_feed(
     quarantine (file_name, line_no, reason).  Of the rest, one row per loan
     key survives: the one from the greatest file name, then line number.
     """
-    accepted, bad_lines = scan_feed_lines(lines)
-    valid, bad_rows = validate_feed_rows(accepted)
-    w = Window.partitionBy(*LOAN_KEY).orderBy(F.col("file_name").desc(), F.col("line_no").desc())
-    kept = valid.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-    table = kept.select(*schemas.LOAN_FEED.fieldNames())
-    write_partitioned(table, out_path)
-    if quarantine_path:
-        q = bad_lines.select("file_name", "line_no", "reason").unionByName(bad_rows)
-        q.write.mode("overwrite").parquet(quarantine_path)
+    parsed = parse_feed_lines(lines).persist()
+    try:
+        valid, bad_rows = validate_feed_rows(accepted_rows(parsed))
+        w = Window.partitionBy(*LOAN_KEY).orderBy(F.col("file_name").desc(), F.col("line_no").desc())
+        kept = valid.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+        write_partitioned(kept.select(*schemas.LOAN_FEED.fieldNames()), out_path)
+        if quarantine_path:
+            q = refused_lines(parsed).select("file_name", "line_no", "reason").unionByName(bad_rows)
+            q.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return read_partitioned(spark, out_path, schemas.LOAN_FEED)
 
 
@@ -95,13 +98,13 @@ def ingest_collections(
     out_path: str,
     quarantine_path: str | None = None,
 ) -> DataFrame:
-    """Drop exact repeats, set aside rows for unknown loan-months, write the rest."""
+    """Drop exact repeats, set aside rows for unknown loan-months with the reason, write the rest."""
     keys = loans.select(*LOAN_KEY).distinct().withColumn("_known", F.lit(True))
     rows = distinct_rows(collections).join(keys, list(LOAN_KEY), "left").persist()
     try:
         write_partitioned(rows.where("_known").select(*collections.columns), out_path)
         if quarantine_path:
-            unknown = rows.where("_known IS NULL").select(*collections.columns)
+            unknown = rows.where("_known IS NULL").select(*collections.columns, F.lit("unknown_loan").alias("reason"))
             unknown.write.mode("overwrite").parquet(quarantine_path)
     finally:
         rows.unpersist()
@@ -160,6 +163,24 @@ def fill_risk_series(
     return spark.read.parquet(out_path).select("year", "month", *series)
 
 
+# --- misspelt categories ---------------------------------------------------
+
+
+def standardise_loans(spark: SparkSession, loans: DataFrame, out_path: str, unmatched_path: str) -> DataFrame:
+    """Write the current loans with misspelt categories brought back to the listed values.
+
+    Texts that stand for no listed value stay as they are; they are listed in
+    the table at `unmatched_path` with their column and number of rows.
+    """
+    listed = {c: listed_value(c, values) for c, values in LISTED.items()}
+    write_partitioned(current_loans(loans).withColumns(listed), out_path)
+    table = read_partitioned(spark, out_path, schemas.LOAN_PORTFOLIO)
+    texts = F.array(*[F.struct(F.lit(c).alias("column"), F.when(~F.col(c).isin(*values), F.col(c)).alias("text")) for c, values in LISTED.items()])
+    unmatched = table.select(F.inline(texts)).where("text IS NOT NULL").groupBy("column", "text")
+    unmatched.agg(F.count("*").alias("row_count")).write.mode("overwrite").parquet(unmatched_path)
+    return table
+
+
 # --- loan table merge and export -----------------------------------------
 
 

@@ -38,13 +38,15 @@ def kpi_builders(
     *,
     ordered: bool = True,
     geo_book: DataFrame | None = None,
+    dedupe: bool = True,
 ) -> dict[str, Callable[[], DataFrame]]:
     """KPI name → zero-argument builder over `tables` (the four report tables).
 
     With `ordered=False` the month-level results skip their final sort, for
     callers that aggregate them or impose their own order.  Given a
     (year, month, geography) book, the month-level book and the top
-    geographies are derived from it instead of from the loan rows.
+    geographies are derived from it instead of from the loan rows.  Without
+    `dedupe` every collections row is a receipt of its own.
     """
     o = ordered
     loans = tables["loan_portfolio"]
@@ -57,7 +59,7 @@ def kpi_builders(
     return {
         "aum_trend": lambda: portfolio.aum_trend(shared, ordered=o),
         "npa_trend": lambda: portfolio.npa_trend(risk, shared, ordered=o),
-        "collection_efficiency": lambda: repayments.collection_efficiency(coll, loans, ordered=o),
+        "collection_efficiency": lambda: repayments.collection_efficiency(coll, loans, ordered=o, dedupe=dedupe),
         "nim": lambda: profitability.nim(pnl, shared, ordered=o),
         "cost_to_income": lambda: profitability.cost_to_income(pnl, ordered=o),
         "par": lambda: portfolio.par(shared, ordered=o),
@@ -79,6 +81,7 @@ def kpi_results(
     names=KPI_NAMES,
     ordered: bool = True,
     checkpoint_cells: bool = True,
+    dedupe: bool = True,
 ) -> dict[str, DataFrame]:
     """All nine KPI DataFrames in registry order.
 
@@ -93,12 +96,13 @@ def kpi_results(
     callers that read them once.
     """
     if not materialize:
-        return {name: build() for name, build in kpi_builders(tables, book, ordered=ordered).items() if name in names}
+        builders = kpi_builders(tables, book, ordered=ordered, dedupe=dedupe)
+        return {name: build() for name, build in builders.items() if name in names}
     geo_book = None
     if book is None:
         geo_book = checkpointed(portfolio.monthly_book(tables["loan_portfolio"], by=("geography",)))
     out = {}
-    for name, build in kpi_builders(tables, book, ordered=ordered, geo_book=geo_book).items():
+    for name, build in kpi_builders(tables, book, ordered=ordered, geo_book=geo_book, dedupe=dedupe).items():
         if name not in names:
             continue
         df = build()

@@ -55,7 +55,9 @@ SORT_SPECS = {
         ("s", "geography", False),
     ],
 }
-def json_arrays(frames: dict[str, DataFrame]) -> DataFrame:
+
+
+def json_arrays(frames: dict[str, DataFrame], order=SORT_SPECS) -> DataFrame:
     """Rows (part, j): each frame's rows as one JSON array in its stated order.
 
     Every row becomes JSON text with a sort key of one common type, all
@@ -68,7 +70,7 @@ def json_arrays(frames: dict[str, DataFrame]) -> DataFrame:
         [
             df.select(
                 F.lit(name).alias("part"),
-                _spec_key(SORT_SPECS[name]).alias("k"),
+                _spec_key(order[name]).alias("k"),
                 F.to_json(F.struct(*df.columns), JSON_OPTS).alias("j"),
             )
             for name, df in frames.items()
@@ -270,6 +272,11 @@ REPORT_DEFAULTS = {
 }
 
 
+def log_row_counts(spark: SparkSession, what: str, frames: dict[str, DataFrame]) -> None:
+    for r in table_row_counts(spark, frames).collect():
+        log.info("%s %s: %d rows", what, r["table_name"], r["row_count"])
+
+
 def report_json(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -280,9 +287,17 @@ def report_json(
     data_range: str = REPORT_DEFAULTS["data_range"],
     currency: str = REPORT_DEFAULTS["currency"],
     year: int | None = None,
+    dedupe: bool = True,
+    count_rows: bool = False,
 ) -> DataFrame:
-    """Compute the nine KPIs and summaries over `tables` and write the report document."""
-    results = kpis.kpi_results(tables, materialize=True, ordered=False)
+    """Compute the nine KPIs and summaries over `tables` and write the report document.
+
+    Without `dedupe` every collections row counts, also ones that look alike.
+    With `count_rows` the number of rows of every KPI is logged.
+    """
+    results = kpis.kpi_results(tables, materialize=True, ordered=False, dedupe=dedupe)
+    if count_rows:
+        log_row_counts(spark, "computed", results)
     doc = build_document(
         results, company=company, generated=generated, data_range=data_range, currency=currency, year=year
     )
@@ -296,6 +311,5 @@ def kpi_report_job(spark: SparkSession, base: str, path: str, *, generated: str,
     Row counts per table are logged.
     """
     tables = load_tables(spark, base)
-    for r in table_row_counts(spark, tables).collect():
-        log.info("loaded %s: %d rows", r["table_name"], r["row_count"])
+    log_row_counts(spark, "loaded", tables)
     return report_json(spark, tables, path, generated=generated, **params)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendkpi.operators import portfolio, profitability, repayments, timeseries, validation
+from lendkpi.operators import cashflows, portfolio, positions, profitability, repayments, timeseries, validation
 from lendkpi.plans import kpis
 from lendkpi.sources.tables import load_tables, read_table, table_row_counts
 
@@ -362,3 +362,85 @@ def run_summary_bundle(spark: SparkSession, base: str) -> DataFrame:
 
     tables = load_tables(spark, base, register=False)
     return report.summary_bundle(kpis.kpi_results(tables, materialize=True, ordered=False))
+
+
+# --- loans through time --------------------------------------------------
+
+
+def run_vintage_curves(spark: SparkSession, base: str) -> DataFrame:
+    return positions.vintage_curves(_loans(spark, base), _t(spark, base, "loan_positions"))
+
+
+def run_par_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return positions.par_forecast(_t(spark, base, "loan_positions"))
+
+
+def run_npa_movement(spark: SparkSession, base: str) -> DataFrame:
+    return positions.npa_movement(_t(spark, base, "loan_positions"))
+
+
+def run_expected_loss_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import risk_report
+
+    tables = [_t(spark, base, name) for name in ("loan_positions", "loan_portfolio", "risk_metrics")]
+    return risk_report.provision_latest_book(spark, *tables, _out(spark, "provisions"))
+
+
+def run_repayment_cashflows(spark: SparkSession, base: str) -> DataFrame:
+    return cashflows.repayment_cashflows(_loans(spark, base))
+
+
+def run_gnpa_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return portfolio.gnpa_change_drivers(_loans(spark, base))
+
+
+def run_month_close_history(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import closes
+
+    path = _out(spark, "month_closes")
+    closes.record_closes(_loans(spark, base), path)
+    return closes.read_closes(spark, path)
+
+
+def run_loan_standardise_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import jobs
+
+    out = _out(spark, "loans_standardised")
+    return jobs.standardise_loans(spark, _loans(spark, base), f"{out}/loans", f"{out}/unmatched")
+
+
+def run_loan_history_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import history
+
+    path = _out(spark, "loan_history")
+    history.add_deliveries(path, _loans(spark, base))
+    return history.read_history(spark, path)
+
+
+# --- reports from other sources, and the risk report ---------------------
+
+
+def run_csv_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import report_runs
+
+    out = _out(spark, "csv_report")
+    tables = load_tables(spark, base, register=False)
+    return report_runs.csv_report_job(
+        spark, tables, f"{out}/tables", f"{out}/kpis.json", generated=REPORT_GENERATED, data_range="2022-01 to 2024-12"
+    )
+
+
+def run_feed_to_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import report_runs
+
+    out = _out(spark, "feed_report")
+    sources = [_t(spark, base, name) for name in ("portfolio_csv_lines", "collections", "profit_loss", "risk_metrics")]
+    return report_runs.feed_to_report_job(
+        spark, *sources, f"{out}/tables", f"{out}/kpis.json", generated=REPORT_GENERATED, data_range="2022-01 to 2024-12"
+    )
+
+
+def run_risk_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from lendkpi.plans import risk_report
+
+    return risk_report.risk_report_job(spark, base, f"{_out(spark, 'risk_report')}/risk.json")

@@ -43,6 +43,19 @@ LOAN_FEED_COLUMNS = [
 LOAN_FEED = StructType(LOAN_FEED_COLUMNS)
 LOAN_PORTFOLIO = StructType(LOAN_FEED_COLUMNS + [_f("extracted_at", TimestampType())])
 
+# Month-end positions from the servicing system; status and days past due are its own.
+LOAN_POSITIONS = StructType(
+    [
+        _f("loan_id", LongType()),
+        _f("month", IntegerType()),
+        _f("year", IntegerType()),
+        _f("outstanding_amount", MONEY),
+        _f("status", StringType()),
+        _f("dpd_bucket", IntegerType()),
+        _f("extracted_at", TimestampType()),
+    ]
+)
+
 COLLECTIONS = StructType(
     [
         _f("loan_id", LongType()),
@@ -98,6 +111,7 @@ FEED_LINES = StructType(
 
 TABLES = {
     "loan_portfolio": LOAN_PORTFOLIO,
+    "loan_positions": LOAN_POSITIONS,
     "collections": COLLECTIONS,
     "profit_loss": PROFIT_LOSS,
     "risk_metrics": RISK_METRICS,

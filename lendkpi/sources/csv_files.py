@@ -1,4 +1,4 @@
-"""Headed CSV files of the loan table: writing and reading back exactly.
+"""Headed CSV files of lending tables: writing and reading back exactly.
 
 Written CSV has a header in file order, decimals with all their places, null
 as an empty field, and text quoted when it holds a comma, quote or line
@@ -34,20 +34,25 @@ READ_OPTIONS = {
     "emptyValue": _EMPTY,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
 
 
+# Text can hold line breaks, so files with text are read whole, one per task; this bounds them.
+MAX_RECORDS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write df as headed CSV part files in the folder `path`, replacing earlier files."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV written by write_csv under a fixed schema."""
-    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    has_text = any(isinstance(f.dataType, StringType) for f in schema.fields)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", has_text).csv(path)
     cols = [
         F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType)

@@ -70,39 +70,24 @@ def _clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", line.alias("text"))
 
 
-def scan_feed_lines(lines: DataFrame, header: str = FEED_HEADER, schema=LOAN_FEED) -> tuple[DataFrame, DataFrame]:
-    """Parse feed lines into (accepted, quarantine).
+def parse_feed_lines(lines: DataFrame, header: str = FEED_HEADER, schema=LOAN_FEED) -> DataFrame:
+    """Every data line with its typed columns and, where it cannot be taken, the reason.
 
-    accepted: file_name, line_no and the typed feed columns, one row per
-    accepted data line.  quarantine: file_name, line_no, reason, line; a
-    rejected file appears once with its first line number and reason
-    'header_mismatch'.
+    Lines of a file without the right header all carry the reason
+    'header_mismatch' and are not parsed.  Headers are checked by a scan of
+    first lines alone.
     """
     clean = _clean_lines(lines)
-    first = clean.where(F.col("line_no") == 1).select("file_name", (F.col("text") == header).alias("_ok"))
-    files = clean.select("file_name").distinct().join(first, "file_name", "left").select(
-        "file_name", F.coalesce("_ok", F.lit(False)).alias("_ok")
-    )
-    tagged = clean.join(files, "file_name")
-    rejected = (
-        tagged.where(~F.col("_ok"))
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("line_no"), F.min_by("text", "line_no").alias("line"))
-        .select("file_name", "line_no", F.lit("header_mismatch").alias("reason"), "line")
-    )
-    data = tagged.where(
-        F.col("_ok")
-        & (F.col("line_no") > 1)
-        & (F.trim("text") != "")
-        & ~F.col("text").startswith("#")
-    )
+    headers = clean.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min(F.col("text") == header).alias("_ok"))
+    known = F.coalesce("_ok", F.lit(False))
+    is_data = (F.col("line_no") > 1) & (F.trim("text") != "") & ~F.col("text").startswith("#")
+    data = clean.join(headers, "file_name", "left").withColumn("_ok", known).where(~F.col("_ok") | is_data)
     n = len(schema.fields)
-    cut = _stage(data, ["file_name", "line_no", "text"], [F.split("text", '"', -1).alias("_q")])
-    split = cut.select("file_name", "line_no", "text", _fields("_q").alias("_f"))
+    kept = ["file_name", "line_no", "text", "_ok"]
+    cut = _stage(data, kept, [F.when(F.col("_ok"), F.split("text", '"', -1)).alias("_q")])
+    split = cut.select(*kept, _fields("_q").alias("_f"))
     texts = _stage(
-        split,
-        ["file_name", "line_no", "text"],
-        [F.size("_f").alias("_n"), *[_unquoted(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(n)]],
+        split, kept, [F.size("_f").alias("_n"), *[_unquoted(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(n)]]
     )
     values = []
     for i, f in enumerate(schema.fields):
@@ -111,22 +96,46 @@ def scan_feed_lines(lines: DataFrame, header: str = FEED_HEADER, schema=LOAN_FEE
             values.append(t.alias(f.name))
         else:
             values.append(F.when(t.rlike(_pattern(f.dataType)), t.try_cast(f.dataType)).alias(f.name))
-    typed = _stage(texts, ["file_name", "line_no", "text", "_n", *[f"_t{i}" for i in range(n)]], values)
+    typed = _stage(texts, [*kept, "_n", *[f"_t{i}" for i in range(n)]], values)
     bad = [
         F.when(F.col(f"_t{i}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
         for i, f in enumerate(schema.fields)
         if not isinstance(f.dataType, StringType)
     ]
     bad_list = F.concat_ws(",", *bad)
-    reason = F.when(F.col("_n") != n, F.lit("field_count")).when(
-        bad_list != "", F.concat(F.lit("bad_value:"), bad_list)
+    reason = (
+        F.when(~F.col("_ok"), F.lit("header_mismatch"))
+        .when(F.col("_n") != n, F.lit("field_count"))
+        .when(bad_list != "", F.concat(F.lit("bad_value:"), bad_list))
     )
-    typed = typed.withColumn("reason", reason)
-    accepted = typed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in schema.fields])
-    bad_lines = typed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", F.col("text").alias("line")
+    return typed.select("file_name", "line_no", *schema.fieldNames(), reason.alias("reason"), F.col("text").alias("line"))
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The lines that were taken, typed."""
+    return parsed.where("reason IS NULL").drop("reason", "line")
+
+
+def refused_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that were not, with the reason; a rejected file stands once, with its first line."""
+    refused = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    whole_file = F.col("reason") == "header_mismatch"
+    files = refused.where(whole_file).groupBy("file_name", "reason").agg(
+        F.min("line_no").alias("line_no"), F.min_by("line", "line_no").alias("line")
     )
-    return accepted, rejected.unionByName(bad_lines)
+    return refused.where(~whole_file).unionByName(files)
+
+
+def scan_feed_lines(lines: DataFrame, header: str = FEED_HEADER, schema=LOAN_FEED) -> tuple[DataFrame, DataFrame]:
+    """Parse feed lines into (accepted, quarantine).
+
+    accepted: file_name, line_no and the typed feed columns, one row per
+    accepted data line.  quarantine: file_name, line_no, reason, line; a
+    rejected file appears once with its first line number and reason
+    'header_mismatch'.
+    """
+    parsed = parse_feed_lines(lines, header, schema)
+    return accepted_rows(parsed), refused_lines(parsed)
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import duckdb
 
 TABLE_NAMES = (
     "loan_portfolio",
+    "loan_positions",
     "collections",
     "profit_loss",
     "risk_metrics",
