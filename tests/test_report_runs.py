@@ -82,7 +82,7 @@ def test_misspelt_categories_return_to_the_list(spark):
     got = jobs.standardise_loans(spark, loans, out + "/a", out + "/unmatched")
     assert {r.loan_id: r.geography for r in got.collect()} == dict(enumerate(texts.values()))
     unmatched = spark.read.parquet(out + "/unmatched").collect()
-    assert sorted((r.column, r.text, r.row_count) for r in unmatched) == [("geography", t, 1) for t in ("", "Åall", "Мetro")]
+    assert sorted((r.column, r.text, r.row_count) for r in unmatched) == [("geography", t, 1) for t in sorted(t for t in texts if t == texts[t] and t is not None)]
     again = jobs.standardise_loans(spark, got, out + "/b", out + "/unmatched_b")
     assert sorted(again.collect(), key=lambda r: r.loan_id) == sorted(got.collect(), key=lambda r: r.loan_id)
 
