@@ -12,9 +12,11 @@ from lendkpi.llm import (
     decontaminate,
     lengths,
     ngram_scores,
+    periodic,
     personal_data,
     quality,
     repeats,
+    resample,
     secret_scan,
     similarity,
     warc,
@@ -131,3 +133,31 @@ def personal_data_findings(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(secret_scan.spans_text(fixed), 256).alias("base_sha256"),
         secret_scan.spans_text(spans).alias("spans"),
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the most repetitive one, and digests of all runs and of the collapsed text."""
+
+    def more_repetitive(a, b):
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        order = lambda x, y: F.when(x < y, -1).when(x > y, 1)
+        return F.coalesce(order(right, left), order(a["start"], b["start"]), order(a["period"], b["period"]), F.lit(0))
+
+    top = F.get(F.array_sort("runs", more_repetitive), F.lit(0))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return periodic.collapse_runs(documents).withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and which tenth of the documents is drawn."""
+    documents = read_corpus(spark, base, "documents").select("doc_id", "text")
+    return resample.rank_by_resemblance(documents, read_corpus(spark, base, "benchmark"))
