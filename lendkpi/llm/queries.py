@@ -11,6 +11,7 @@ from lendkpi.llm import (
     bpe,
     decontaminate,
     lengths,
+    near_vectors,
     ngram_scores,
     periodic,
     personal_data,
@@ -161,3 +162,8 @@ def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
     """How much every document resembles the benchmark texts, and which tenth of the documents is drawn."""
     documents = read_corpus(spark, base, "documents").select("doc_id", "text")
     return resample.rank_by_resemblance(documents, read_corpus(spark, base, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The group of nearly equal vectors that every embedding belongs to."""
+    return near_vectors.group_near_vectors(read_corpus(spark, base, "embeddings"))
