@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
-_BLOCK = 1 << 20
+# Arrays over a chunk take up to about a hundred times its size.
+CHUNK_BYTES = 1 << 20
+_BLOCK = 1 << 18
 
 
 def byte_class(separators: bytes) -> np.ndarray:
