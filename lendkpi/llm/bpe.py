@@ -26,8 +26,9 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: White space by Unicode's definition; str.split() also splits at the four controls in NOT_BLANK.
 BLANK = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 NOT_BLANK = "\x1c\x1d\x1e\x1f"
-#: Chunks that a task remembers before it starts afresh.
-CACHE_CHUNKS = 400_000
+#: Bytes of chunks and their ids, and what Python adds to each, that a task remembers before it starts afresh.
+CACHE_BYTES = 48 << 20
+ENTRY_BYTES = 200
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -120,6 +121,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
         self.chunk = regex.compile(f"[^{BLANK}]+")
         self.word = regex.compile(WORD)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
@@ -153,13 +155,15 @@ class Encoder:
             data, cuts = ids.tobytes(), (offsets * 4).tolist()
             packed.update((w, data[a:b]) for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
         for chunk, parts in zip(chunks, split, strict=True):
-            self.known[chunk] = packed[parts[0]] if len(parts) == 1 else b"".join(map(packed.__getitem__, parts))
+            ids = packed[parts[0]] if len(parts) == 1 else b"".join(map(packed.__getitem__, parts))
+            self.known[chunk] = ids
+            self.remembered += ENTRY_BYTES + len(chunk) + len(ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text, packed as 32-bit integers; none for a null text."""
         split = [self._split(t) for t in texts]
-        if len(self.known) > CACHE_CHUNKS:
-            self.known = {}
+        if self.remembered > CACHE_BYTES:
+            self.known, self.remembered = {}, 0
         new = set().union(*split).difference(self.known)
         if new:
             self._learn(list(new))
@@ -179,22 +183,52 @@ def encode(documents: DataFrame, vocabulary_path: str, text: str = "text", ids:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(shared.value))
         for batch in batches:
-            found = [x for part in chunks(batch) for x in encoder.encode(part.to_pylist())]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield pa.concat_arrays([_id_lists(encoder.encode(part.to_pylist())) for part in chunks(batch)])
 
     return documents.withColumn(ids, encode_texts(text))
 
 
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+    """Add struct `encoded`: the token ids of column `text`, and the text that they decode to.
+
+    Gives what `encode` and then `decode` give, from one pass with one
+    vocabulary in memory.  A column named encoded is replaced.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(documents.sparkSession, vocabulary_path))
+
+    @arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(shared.value)
+        encoder = Encoder(vocabulary)
+        for batch in batches:
+            parts = []
+            for part in chunks(batch):
+                ids = _id_lists(encoder.encode(part.to_pylist()))
+                parts.append(pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["token_ids", "decoded"]))
+            yield pa.concat_arrays(parts)
+
+    return documents.withColumn("encoded", there_and_back(text))
+
+
+def _decoded(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    token = vocabulary.tokens.__getitem__
+    return pa.array([None if x is None else " ".join(map(token, x)) for x in _lists(ids)], pa.string())
+
+
 def decode(encoded: DataFrame, vocabulary_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add column `text`, the tokens of column `ids` joined by blanks (null for null), replacing one of that name."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(encoded.sparkSession, vocabulary_path))
 
     @arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = Vocabulary(shared.value).tokens.__getitem__
+        vocabulary = Vocabulary(shared.value)
         for batch in batches:
-            yield pa.array([None if x is None else " ".join(map(token, x)) for x in _lists(batch)], pa.string())
+            yield _decoded(batch, vocabulary)
 
     return encoded.withColumn(text, decode_ids(ids))
 

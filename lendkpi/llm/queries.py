@@ -34,12 +34,11 @@ def word_vocabulary() -> str:
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count, and digests of the token ids and of the decoded text, of every document."""
     documents = read_corpus(spark, base, "documents").select("doc_id", "text")
-    path = word_vocabulary()
-    return bpe.decode(bpe.encode(documents, path).drop("text"), path).select(
+    return bpe.round_trip(documents, word_vocabulary()).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("encoded.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("encoded.token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
     )
 
 
