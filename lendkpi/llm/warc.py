@@ -3,7 +3,7 @@
 Spark's text writer puts one record on each "line", with the two line breaks
 that end a WARC record as separator, so archives come out on any file system
 and a lost executor's part is written again.  The text reader splits them at
-record starts.  The index has two levels: capture lines sorted by reversed
+the version line that starts every record and stands nowhere else.  The index has two levels: capture lines sorted by reversed
 host lie in compressed blocks, and a sparse directory holds each block's first
 key, so that a lookup reads the directory, one block and one range of an
 archive.
@@ -61,7 +61,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     known = pages.join(small_side(repeated), (F.col("digest") == F.col("repeated")) & (F.col("size") >= MIN_REVISIT_BYTES), "left")
     revisit = F.coalesce(F.col("page_id") != F.col("response"), F.lit(False))
     # A payload that holds the start of a record is sent in base64, so that archives can be split at record starts.
-    split = F.col("html").contains(RECORD_END + VERSION)
+    split = F.col("html").contains(VERSION.strip())
     body = F.when(revisit, "").when(split, F.base64(F.encode("html", "utf-8"))).otherwise(F.col("html"))
     block = F.concat(F.lit(HTTP), F.when(split, "Content-Encoding: base64\r\n").otherwise(""), F.lit("\r\n"), body)
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -90,8 +90,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Digest and size of a response come from the payload as read, those of a
     revisit from its header.
     """
-    between = RECORD_END + VERSION
-    lines = spark.read.option("lineSep", between).text(folder).select(
+    # Every file starts with a version line, which leaves an empty piece before it.
+    lines = spark.read.option("lineSep", VERSION).text(folder).where("value <> ''").select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
@@ -142,14 +142,11 @@ def captures(records: DataFrame) -> DataFrame:
     """Index fields of each record, with its place in its file in bytes."""
     small = records.drop("payload")
     before = Window.partitionBy("file").orderBy("part", "row").rowsBetween(Window.unboundedPreceding, -1)
-    gap = len(RECORD_END + VERSION)
-    start = F.coalesce(F.sum(F.col("line_bytes") + gap).over(before), F.lit(0))
-    # The reader takes the version line of every record but the first as part of the separator.
-    placed = small.withColumn("at", start).withColumn("first", F.col("at") == 0)
-    return placed.select(
+    start = F.coalesce(F.sum(F.col("line_bytes") + len(VERSION)).over(before), F.lit(0)).cast("bigint")
+    return small.select(
         "page_id", "url", "type", "digest", "payload_bytes", "refers_to", "file",
-        F.when(F.col("first"), 0).otherwise(F.col("at") - len(VERSION)).cast("bigint").alias("offset"),
-        (F.col("length") + F.when(F.col("first"), 0).otherwise(len(VERSION))).cast("bigint").alias("length"),
+        start.alias("offset"),
+        (F.col("length") + len(VERSION)).alias("length"),
     )
 
 
