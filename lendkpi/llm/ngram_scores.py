@@ -1,10 +1,11 @@
 """Stupid-backoff language-model scores of documents, computed with joins.
 
 The corpus itself is the model: counts of word pairs and of words are tables
-partitioned by hash, and a document's own occurrences of a pair are taken off
-before it is scored, so no document vouches for itself.  A pair that other documents
-hold scores its share of the first word's count; any other pair scores the
-second word's share of all words, times the backoff factor.
+partitioned by hash.  A document's own pairs and words are taken off them before
+it is scored, so no document vouches for itself.  A pair that other documents
+hold scores its share of the first word's count there; any other pair scores the
+second word's share of all their words, times the backoff factor.  A word that
+no other document holds counts as one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from lendkpi.llm.words import chunks, shingle_hashes, split_words
 
 BACKOFF = 0.4
-_FIELDS = ("gram", "before", "word", "n")
+_FIELDS = ("gram", "before", "word", "n", "own_before", "own_word", "own_words")
 
 
 def _pairs(texts: pa.Array) -> pa.Array:
@@ -31,10 +32,15 @@ def _pairs(texts: pa.Array) -> pa.Array:
     rows, sizes = [], [0]
     for a, b in zip(w.first[:-1].tolist(), w.first[1:].tolist(), strict=True):
         _, at, n = np.unique(gram[a:b], return_index=True, return_counts=True)
-        rows.append((at + a, n))
+        _, which, counts = np.unique(w.hash[a:b], return_inverse=True, return_counts=True)
+        own = counts[which]
+        # The start mark stands once before every document's first word.
+        rows.append((at + a, n, np.append(own[-1:], own[:-1])[at] if b > a else own, own[at], np.full(len(at), b - a)))
+        if b > a:
+            rows[-1][2][at == 0] = 1
         sizes.append(len(at))
-    at = np.concatenate([r[0] for r in rows]).astype(np.int64)
-    columns = [x[at].view(np.int64) for x in (gram, before, w.hash)] + [np.concatenate([r[1] for r in rows]).astype(np.int64)]
+    at, *counted = (np.concatenate(column).astype(np.int64) for column in zip(*rows, strict=True))
+    columns = [x[at].view(np.int64) for x in (gram, before, w.hash)] + counted
     values = pa.StructArray.from_arrays([pa.array(c) for c in columns], _FIELDS)
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), values)
 
@@ -61,19 +67,22 @@ def score_documents(documents: DataFrame, backoff: float = BACKOFF) -> DataFrame
         seen.alias("seen"),
         F.when(seen, F.col("before")).otherwise(F.col("word")).alias("key"),
         F.when(seen, F.log("others")).otherwise(F.lit(float(np.log(backoff)))).alias("part"),
+        F.when(seen, F.col("own_before")).otherwise(F.col("own_word")).alias("own"),
+        "own_words",
     )
     # The start mark precedes one word of each document, so it has a count of its own.
     words = pairs.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("count"))
     starts = pairs.where("before = 0").groupBy(F.col("before").alias("key")).agg(F.sum("n").alias("count"))
     total = words.agg(F.sum("count")).first()[0] or 1
-    count = F.log(F.greatest(F.col("count"), F.lit(1)))
+    count = F.log(F.greatest(F.col("count") - F.col("own"), F.lit(1)))
+    elsewhere = F.log(F.greatest(F.lit(total) - F.col("own_words"), F.lit(1)))
     summed = (
         parts.join(words.unionByName(starts), "key")
         .groupBy("doc_id")
         .agg(
             F.sum("n").alias("n_words"),
             F.sum(F.when(F.col("seen"), F.col("n")).otherwise(0)).alias("n_seen"),
-            F.sum(F.col("n") * (F.col("part") + F.when(F.col("seen"), -count).otherwise(count - float(np.log(total))))).alias("sum"),
+            F.sum(F.col("n") * (F.col("part") + F.when(F.col("seen"), -count).otherwise(count - elsewhere))).alias("sum"),
         )
     )
     return documents.select("doc_id").join(summed, "doc_id", "left").select(
