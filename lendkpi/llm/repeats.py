@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from lendkpi.llm.secret_scan import masked
-from lendkpi.llm.tables import small_side, stored
+from lendkpi.llm.tables import sized, small_side, stored
 from lendkpi.llm.words import Words, chunks, running_hashes, shingle_hashes, split_words
 
 MIN_WORDS = 25
@@ -186,7 +186,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_line
     marks = documents.select("doc_id", F.explode(_mark_reader(min_words, min_line)("text")).alias("m")).select("doc_id", "m.*")
     again = marks.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     held = marks.join(small_side(again), "digest", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("place", "words")).alias("marks"))
-    near = documents.select("doc_id", "text").join(small_side(held), "doc_id")
+    near = documents.select("doc_id", "text").join(sized(held), "doc_id")
     runs = near.select("doc_id", F.explode(_passage_reader(min_words)("text", "marks")).alias("p")).select("doc_id", "p.*")
     with stored(runs, "passages") as kept:
         # The first place within each text is known, so that the earliest document is all there is to find.
@@ -196,7 +196,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_line
         # Where a text repeats itself without a break, the words of the first occurrence stay.
         start = F.when(F.col("doc_id") == F.col("first_doc"), F.greatest("place", F.col("first") + F.col("words"))).otherwise(F.col("place"))
         ranges = later.select("doc_id", F.struct(start.alias("start"), (F.col("place") + F.col("words")).alias("end")).alias("r"))
-        return small_side(ranges.groupBy("doc_id").agg(F.collect_list("r").alias("r")).select("doc_id", _united("r").alias("passages")))
+        return sized(ranges.groupBy("doc_id").agg(F.collect_list("r").alias("r")).select("doc_id", _united("r").alias("passages")))
 
 
 def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, min_line: int = MIN_LINE_WORDS) -> DataFrame:

@@ -22,6 +22,13 @@ def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """df written to a new shared folder and read back, so that Spark knows its size in bytes when it plans a join."""
+    path = scratch_dir(df.sparkSession, "side")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """df written to a new shared folder and read back; the folder goes when the block ends."""
