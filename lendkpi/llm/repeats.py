@@ -117,7 +117,7 @@ def _passages(w: Words, marks: pa.Array, min_words: int) -> pa.Array:
     fresh[1:] = (digest[order][1:] != digest[order][:-1]) | (text[order][1:] != text[order][:-1])
     first = np.empty_like(place)
     first[order] = place[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
-    return _lists(w, start, {"digest": digest.view(np.int64), "place": place, "first": first, "words": words})
+    return _lists(w, start, {"digest": digest.view(np.int64), "place": place, "back": place - first, "words": words})
 
 
 def _mark_reader(min_words: int, min_line: int):
@@ -129,7 +129,7 @@ def _mark_reader(min_words: int, min_line: int):
 
 
 def _passage_reader(min_words: int):
-    @arrow_udf("array<struct<digest: bigint, place: int, first: int, words: int>>")
+    @arrow_udf("array<struct<digest: bigint, place: int, back: int, words: int>>")
     def passages(texts: pa.Array, marks: pa.Array) -> pa.Array:
         out, done = [], 0
         for part in chunks(texts):
@@ -188,13 +188,14 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, min_line
     held = marks.join(small_side(again), "digest", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("place", "words")).alias("marks"))
     near = documents.select("doc_id", "text").join(sized(held), "doc_id")
     runs = near.select("doc_id", F.explode(_passage_reader(min_words)("text", "marks")).alias("p")).select("doc_id", "p.*")
+    # How far back a text first held a passage is nearly always 0, which takes no room in the stored table.
     with stored(runs, "passages") as kept:
         # The first place within each text is known, so that the earliest document is all there is to find.
         known = kept.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
         # Stored first, so that the join can split a passage that very many documents hold.
-        later = kept.join(small_side(known.drop("n")), "digest").where("doc_id <> first_doc OR place <> first")
+        later = kept.join(small_side(known.drop("n")), "digest").where("doc_id <> first_doc OR back > 0")
         # Where a text repeats itself without a break, the words of the first occurrence stay.
-        start = F.when(F.col("doc_id") == F.col("first_doc"), F.greatest("place", F.col("first") + F.col("words"))).otherwise(F.col("place"))
+        start = F.when(F.col("doc_id") == F.col("first_doc"), F.greatest(F.col("place"), F.col("place") - F.col("back") + F.col("words"))).otherwise(F.col("place"))
         ranges = later.select("doc_id", F.struct(start.alias("start"), (F.col("place") + F.col("words")).alias("end")).alias("r"))
         return sized(ranges.groupBy("doc_id").agg(F.collect_list("r").alias("r")).select("doc_id", _united("r").alias("passages")))
 

@@ -25,7 +25,7 @@ def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
 def sized(df: DataFrame) -> DataFrame:
     """df written to a new shared folder and read back, so that Spark knows its size in bytes when it plans a join."""
     path = scratch_dir(df.sparkSession, "side")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
@@ -34,7 +34,7 @@ def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """df written to a new shared folder and read back; the folder goes when the block ends."""
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     try:
         yield spark.read.parquet(path)
     finally:
