@@ -3,7 +3,7 @@
 Two fixed rules reject texts that are too short or mostly repeat themselves.
 All other limits adapt: every (language, source) group keeps one mergeable
 quantile sketch per measure, and a document is rejected where a measure lies
-far outside its group's own spread.  Groups with few documents use the merged
+far above its group's upper quartile, measured in the group's own spread.  Groups with few documents use the merged
 sketches of their language, or of the whole table.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lendkpi.llm.tables import free_name
 from lendkpi.llm.words import Words, chunks, shingle_hashes, split_words
 from lendkpi.session import checkpointed
 
@@ -23,8 +24,11 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-#: Measures with adaptive upper limits, and the least limit that a group may set.
-MEASURES = {"word_length": 12.0, "symbol_share": 0.1, "dup_line_share": 0.5}
+#: Measures with adaptive upper limits, and the least distance from the group's upper quartile to its limit.
+#: It matters where most documents measure the same, such as no symbols at all, and the spread is none.
+MEASURES = {"word_length": 0.5, "symbol_share": 0.1, "dup_line_share": 0.5}
+#: Interquartile ranges between the upper quartile and the limit.
+SPREADS = 6
 MIN_GROUP = 100
 SKETCH_SIZE = 400
 BROADCAST_GROUPS = 50_000
@@ -93,9 +97,9 @@ def fails_fixed_rules(counts: str) -> Column:
 
 
 def _limit(sketch: str, least: float) -> Column:
-    """Three interquartile ranges above the upper quartile, and at least `least`."""
+    """SPREADS interquartile ranges above the upper quartile, and at least `least` above it."""
     high, low = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.75, 0.25))
-    return F.greatest(high + 3 * (high - low), F.lit(least)).alias(sketch)
+    return (high + F.greatest(SPREADS * (high - low), F.lit(least))).alias(sketch)
 
 
 def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
@@ -127,36 +131,35 @@ def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
     )
 
 
-def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """Add a struct `quality`: the counts of each text, base_failed and kept.
+def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP, into: str = "quality") -> DataFrame:
+    """Add a struct `into`: the counts of each text, base_failed and kept.
 
-    Needs text, lang and source; a column named quality is replaced.  A null
+    Needs text, lang and source; a column with the name of `into` is replaced.  A null
     text counts as empty and fails.  Null languages and sources form groups of
     their own.  Equal texts of one group get equal verdicts.  An empty table
     stays empty.
     """
-    counted = documents.withColumn("quality", text_counts("text"))
+    counted = documents.withColumn(into, text_counts("text"))
     limits = checkpointed(
         adaptive_limits(
-            counted.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("quality").alias("_counts")),
+            counted.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col(into).alias("_counts")),
             min_group,
         )
     )
-    if limits.count() <= BROADCAST_GROUPS:
-        limits = F.broadcast(limits)
-    judged = counted.join(
-        limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left"
-    )
+    few = limits.count() <= BROADCAST_GROUPS
+    group = free_name(counted, "group")
+    limits = limits.select(F.struct("*").alias(group))
+    same = F.col("lang").eqNullSafe(F.col(f"{group}._lang")) & F.col("source").eqNullSafe(F.col(f"{group}._source"))
+    judged = counted.join(F.broadcast(limits) if few else limits, same, "left")
     outlier = F.lit(False)
-    for name, value in _measures("quality").items():
-        outlier |= F.coalesce(value > F.col(f"_limits.{name}"), F.lit(False))
-    base_failed = fails_fixed_rules("quality")
-    return judged.withColumn(
-        "quality",
-        F.col("quality").withField("base_failed", base_failed).withField("kept", ~base_failed & ~outlier),
-    ).drop("_lang", "_source", "_limits")
+    for name, value in _measures(into).items():
+        outlier |= F.coalesce(value > F.col(f"{group}._limits.{name}"), F.lit(False))
+    base_failed = fails_fixed_rules(into)
+    verdict = F.col(into).withField("base_failed", base_failed).withField("kept", ~base_failed & ~outlier)
+    return judged.withColumn(into, verdict).drop(group)
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass all quality rules, with their columns unchanged."""
-    return judge_quality(documents).where("quality.kept").select(*[F.col(f"`{c}`") for c in documents.columns])
+    verdict = free_name(documents, "quality")
+    return judge_quality(documents, into=verdict).where(f"{verdict}.kept").select(*[F.col(f"`{c}`") for c in documents.columns])

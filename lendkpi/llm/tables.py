@@ -16,6 +16,14 @@ def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """`stem`, lengthened until no column of df has that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
     """df stored once, and marked for broadcast if it has at most `most` rows; a larger one joins by shuffle."""
     df = checkpointed(df)
