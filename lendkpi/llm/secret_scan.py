@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from lendkpi.llm.tables import free_name
+
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 SPANS = ArrayType(
@@ -40,11 +42,18 @@ CLASSES = (
     (re.compile(r"[0-9a-z_-]+|[0-9A-Z_-]+"), 3.6),
     (re.compile(r".+"), 3.8),
 )
-#: Identifiers and placeholders that look random but give no access.
-ALLOWED = re.compile(
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(example|placeholder|changeme|xxxx|0000000|1234567).*", re.IGNORECASE
+#: Identifiers that look random but give no access.
+UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+#: What placeholders are made of; a string is harmless only if next to nothing else is left of it.
+PLACEHOLDER = re.compile(
+    r"example|placeholder|changeme|sample|dummy|your|test|access|secret|password|token|api|key|here|x{4,}|0{7,}|1234567(?:890?)?",
+    re.IGNORECASE,
 )
 
+#: Words and numbers inside names such as report_2024-final or OverviewPage2; those of random strings are far shorter.
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+READABLE_PIECE = 3.5
+
 _DIGITS = b"0123456789"
 # A window holds one character more while it moves.
 _GAIN = [0.0] + [n * log2(n) for n in range(1, WINDOW + 2)]
@@ -68,12 +77,20 @@ def random_part(text: str, limit: float, window: int = WINDOW) -> tuple[int, int
     return None if begin is None else (begin, end)
 
 
+def is_harmless(string: str) -> bool:
+    """Whether the whole string is an identifier, a readable name, or a placeholder with up to three other letters or digits."""
+    if UUID.fullmatch(string) or sum(c.isalnum() for c in PLACEHOLDER.sub("", string)) <= 3:
+        return True
+    pieces = PIECE.findall(string)
+    return sum(map(len, pieces)) >= READABLE_PIECE * len(pieces)
+
+
 def _by_entropy(text: str) -> list[tuple[int, int]]:
     found = []
     for match in CANDIDATE.finditer(text):
         string = match[0]
         letters = string.strip("0123456789+/_=-")
-        if not letters or letters == string and not any(c.isdigit() for c in string) or ALLOWED.fullmatch(string):
+        if not letters or letters == string and not any(c.isdigit() for c in string) or is_harmless(string):
             continue
         limit = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
         part = random_part(string, limit)
@@ -133,15 +150,16 @@ def masked(text: Column, spans: Column, mask: str) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """Add column `secrets`, the credential spans of `text`, replacing a column of that name."""
-    return documents.withColumn("secrets", secret_spans("text"))
+def find_secrets(documents: DataFrame, into: str = "secrets") -> DataFrame:
+    """Add column `into`, the credential spans of `text`, replacing a column of that name."""
+    return documents.withColumn(into, secret_spans("text"))
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every credential masked and n_chars, where there is one, brought up to date."""
-    out = find_secrets(documents).withColumn("text", masked(F.col("text"), F.col("secrets"), mask))
+    spans = free_name(documents, "secrets")
+    out = find_secrets(documents, spans).withColumn("text", masked(F.col("text"), F.col(spans), mask))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
     return out.select(*[F.col(f"`{c}`") for c in documents.columns])
