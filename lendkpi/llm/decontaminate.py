@@ -9,7 +9,6 @@ number, and maps each hit back to character offsets of the original text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -18,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from lendkpi.llm.tables import free_name, sized
+
 WINDOW = 10
 #: Benchmark text that one automaton holds; larger benchmarks get one automaton, and one scan, per part.
-MAX_PATTERN_CHARS = 8_000_000
+#: As patterns overlap, an automaton has about ten nodes for each character.
+MAX_PATTERN_CHARS = 500_000
 
 HITS = "items array<string>, spans array<struct<first_word: int, last_word: int, start: int, end: int>>, n_words bigint"
 
@@ -127,45 +129,51 @@ def _united(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), empty, add)
 
 
+def _both(a: Column, b: Column) -> Column:
+    """The hits of two parts of the benchmark in the same text."""
+    return F.struct(
+        F.array_sort(F.array_union(a["items"], b["items"])).alias("items"),
+        _united(F.concat(a["spans"], b["spans"])).alias("spans"),
+        a["n_words"].alias("n_words"),
+    )
+
+
 def find_benchmark(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_chars: int = MAX_PATTERN_CHARS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    max_chars: int = MAX_PATTERN_CHARS,
+    into: str = "benchmark_hits",
 ) -> DataFrame:
-    """Add a struct `benchmark_hits` to documents: n_words, n_hit, items and spans.
+    """Add a struct `into` to documents: n_words, n_hit, items and spans.
 
     `spans` are ranges of hit words with the character offsets of the original
     text; `items` are the ids, as strings in order, of the benchmark items with
     a hit.  Null or wordless texts have no hits, and null or wordless items no
-    patterns; a repeated item counts once.  A column named benchmark_hits is
-    replaced.  The benchmark is collected in parts of at most about `max_chars`
-    characters, each of which makes one automaton.
+    patterns; a repeated item counts once.  A column with the name of `into` is
+    replaced.  The benchmark is read in parts of about `max_chars` characters,
+    each of which makes one automaton.  The documents with the hits so far are
+    stored before the next part is read, so that only one part is in memory.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item IS NOT NULL AND text IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // max_chars + 1
-    scans = []
+    scanned, fresh = documents, free_name(documents, "fresh_hits")
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        scans.append(_scanner([(r.item, r.text) for r in rows], window)("text"))
-    scanned = documents.withColumn("benchmark_hits", scans[0])
-    if parts > 1:
-        names = [f"_hits_{i}" for i in range(parts)]
-        scanned = documents.select("*", *[s.alias(n) for s, n in zip(scans, names, strict=True)])
-        both = lambda field: reduce(F.concat, [F.col(n)[field] for n in names])
-        scanned = scanned.withColumn(
-            "benchmark_hits",
-            F.struct(
-                F.array_sort(F.array_distinct(both("items"))).alias("items"),
-                _united(both("spans")).alias("spans"),
-                F.col(names[0])["n_words"].alias("n_words"),
-            ),
-        ).drop(*names)
+        scan = _scanner([(r.item, r.text) for r in rows], window)("text")
+        if part == 0:
+            scanned = scanned.withColumn(into, scan)
+        else:
+            scanned = sized(scanned).withColumn(fresh, scan).withColumn(into, _both(F.col(into), F.col(fresh))).drop(fresh)
     hit_words = F.aggregate(
-        "benchmark_hits.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last_word"] - s["first_word"] + 1
+        F.col(into)["spans"], F.lit(0).cast("bigint"), lambda n, s: n + s["last_word"] - s["first_word"] + 1
     )
-    return scanned.withColumn("benchmark_hits", F.col("benchmark_hits").withField("n_hit", hit_words))
+    return scanned.withColumn(into, F.col(into).withField("n_hit", hit_words))
 
 
 def remove_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with their columns unchanged."""
-    found = find_benchmark(documents, benchmark)
-    return found.where("benchmark_hits.n_hit = 0").select(*[F.col(f"`{c}`") for c in documents.columns])
+    hits = free_name(documents, "benchmark_hits")
+    found = find_benchmark(documents, benchmark, into=hits)
+    return found.where(f"{hits}.n_hit = 0").select(*[F.col(f"`{c}`") for c in documents.columns])
