@@ -35,11 +35,14 @@ EMAIL = regex.compile(
 IP = regex.compile(r"(?:\G|(?<![0-9]))[0-9]++(\.[0-9]++){3}")
 CARD = regex.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+NUMBER_END = regex.compile(r"[0-9]++|.", regex.DOTALL)
 
 WINDOW = 48
 #: Labelled windows that the tagger learns from, at most.
 TRAINING_WINDOWS = 4000
-#: Digits that a likely number has at least; the patterns' own kinds have more.
+#: Windows whose scores are computed together.
+SCORED_AT_ONCE = 4096
+#: Digits that a likely phone number has at least; the pattern's own have more.
 MIN_DIGITS = 7
 
 
@@ -106,6 +109,15 @@ def _training_rows(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("label", pa.int32()), ("row", pa.binary())])))
 
 
+def with_bare_phones(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add a copy of each window with a phone number whose + is a blank, so that the rest of the number is learnt."""
+    plus, blank = codes("+ ")
+    lead = (x == plus) & (y == KINDS.index("phone") + 1)
+    some = lead.any(axis=1)
+    bare_x, bare_y = np.where(lead, blank, x)[some], np.where(lead, 0, y)[some]
+    return np.concatenate((x, bare_x)), np.concatenate((y, bare_y))
+
+
 def train_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS, steps: int = 250) -> Tagger | None:
     """A tagger fitted to at most `windows` distinct windows, chosen by hash; None if there are none.
 
@@ -122,7 +134,7 @@ def train_tagger(documents: DataFrame, windows: int = TRAINING_WINDOWS, steps: i
         return None
     data = np.frombuffer(b"".join(bytes(r.row) for r in sample), np.uint8).reshape(-1, 2, WINDOW).astype(np.int64)
     tagger = Tagger(len(KINDS) + 1)
-    tagger.fit(data[:, 0], data[:, 1], steps)
+    tagger.fit(*with_bare_phones(data[:, 0], data[:, 1]), steps)
     return tagger
 
 
@@ -132,22 +144,35 @@ def tagged_spans(text: str, tagger: Tagger) -> list[tuple[int, int, int]]:
     if not len(starts):
         return []
     values, spans = codes(text), []
-    breaks = np.flatnonzero(np.diff(starts) > WINDOW // 2) + 1
-    for stretch in np.split(starts, breaks):
-        for part in np.array_split(stretch, len(stretch) // 20_000 + 1):
-            begin = part[0]
-            sums = np.zeros((part[-1] - begin + WINDOW, len(KINDS) + 1))
-            near_middle = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None] / (WINDOW / 2)
+    near_middle = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None] / (WINDOW / 2)
+    for stretch in np.split(starts, np.flatnonzero(np.diff(starts) > WINDOW // 2) + 1):
+        begin = stretch[0]
+        sums = np.zeros((stretch[-1] - begin + WINDOW, len(KINDS) + 1), dtype=np.float32)
+        for first in range(0, len(stretch), SCORED_AT_ONCE):
+            part = stretch[first : first + SCORED_AT_ONCE]
             for at, scores in zip(part - begin, tagger.scores(_windows(text, part, values)), strict=True):
                 sums[at : at + WINDOW] += scores * near_middle
-            tags = tagger.best_path(sums)
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], tags, [0]))))
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                if tags[a]:
-                    spans.append((int(tags[a]) - 1, max(0, int(a + begin)), min(len(text), int(b + begin))))
+        tags = tagger.best_path(sums)
+        edges = np.flatnonzero(np.diff(np.concatenate(([0], tags, [0]))))
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if tags[a]:
+                spans.append((int(tags[a]) - 1, max(0, int(a + begin)), min(len(text), int(b + begin))))
     return spans
 
 
+def is_plausible(kind: int, found: str) -> bool:
+    """Whether a span of the tagger can be what it says; numbers that break the rules of their kind are not."""
+    digits = _digits(found)
+    if kind == 0:
+        return "@" in found.strip("@")
+    if kind == 1:
+        parts = regex.findall("[0-9]+", found)
+        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
+    if kind == 2:
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return MIN_DIGITS <= len(digits) <= 15
+
+
 def find_spans(text: str | None, tagger: Tagger | None) -> list[tuple[str, int, int]]:
     """All spans of one text: those of the patterns, then those that the tagger adds beside them."""
     if not text or not len(_marks(text)):
@@ -157,8 +182,9 @@ def find_spans(text: str | None, tagger: Tagger | None) -> list[tuple[str, int,
     for kind, start, end in tagged_spans(text, tagger) if tagger else []:
         found = text[start:end]
         start, end = start + len(found) - len(found.lstrip()), end - len(found) + len(found.rstrip())
-        plausible = "@" in found.strip("@") if kind == 0 else len(_digits(found)) >= MIN_DIGITS
-        if plausible and not any(a < end and start < b for _, a, b in fixed):
+        # A number that the tagger cuts is taken to its last digit.
+        end = NUMBER_END.match(text, end - 1).end() if kind else end
+        if is_plausible(kind, text[start:end]) and not any(a < end and start < b for _, a, b in fixed):
             added.append((kind, start, end))
     return [(KINDS[k], a, b) for k, a, b in fixed] + [(LIKELY[k], a, b) for k, a, b in sorted(added)]
 

@@ -127,13 +127,13 @@ class Tagger:
     def best_path(self, emit: np.ndarray) -> np.ndarray:
         """The most likely tags of one sequence of scores (Viterbi)."""
         step = self.weights["next"]
-        back = np.zeros(emit.shape, dtype=np.int64)
-        best = emit[0]
+        back = np.zeros(emit.shape, dtype=np.uint8)
+        best = emit[0].astype(float)
         for t in range(1, len(emit)):
             options = best[:, None] + step
             back[t] = options.argmax(0)
             best = options.max(0) + emit[t]
-        path = np.empty(len(emit), dtype=np.int64)
+        path = np.empty(len(emit), dtype=np.int8)
         path[-1] = best.argmax()
         for t in range(len(emit) - 1, 0, -1):
             path[t - 1] = back[t, path[t]]
