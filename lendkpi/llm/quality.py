@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lendkpi.llm.tables import free_name
+from lendkpi.llm.tables import bound_batches, free_name
 from lendkpi.llm.words import Words, chunks, shingle_hashes, split_words
 from lendkpi.session import checkpointed
 
@@ -139,6 +139,7 @@ def judge_quality(documents: DataFrame, min_group: int = MIN_GROUP, into: str =
     their own.  Equal texts of one group get equal verdicts.  An empty table
     stays empty.
     """
+    bound_batches(documents.sparkSession)
     counted = documents.withColumn(into, text_counts("text"))
     limits = checkpointed(
         adaptive_limits(

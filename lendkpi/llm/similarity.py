@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from lendkpi.llm.components import connected_components
-from lendkpi.llm.tables import small_side, stored
+from lendkpi.llm.tables import bound_batches, small_side, stored
 from lendkpi.llm.words import chunks, mix, shingle_hashes, split_words
 from lendkpi.session import checkpointed
 
@@ -193,6 +193,7 @@ def group_similar(
     with nothing and is its own component.  Rows with the same doc_id and text
     count once for the links, and each gets its row in the result.
     """
+    bound_batches(documents.sparkSession)
     documents = documents.select(F.col("doc_id").alias("id"), "text")
     sketches = documents.select("id", _sketcher(shingle, percent)("text").alias("s")).select("id", "s.*")
     with stored(sketches, "sketches") as kept:

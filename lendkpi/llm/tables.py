@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from lendkpi.session import checkpointed, scratch_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Corpus table `name` under `base`."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:
+    """Have the session hand Python about `most` bytes at once, unless it has a limit of its own.
+
+    Spark counts rows first, and ten thousand long texts take far more memory than short ones.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(most))
+
+
 def free_name(df: DataFrame, stem: str) -> str:
     """`stem`, lengthened until no column of df has that name in any case."""
     taken = {c.lower() for c in df.columns}
